@@ -1,0 +1,20 @@
+"""Size-checked broadcast for lookup sides of joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A drug code list holds at most a few thousand codes; anything larger is
+# joined by shuffle instead of being copied to every executor.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark df for broadcast only after checking it has at most max_rows rows.
+
+    The check reads at most max_rows + 1 rows, so it stays cheap even when the
+    side turns out to be large; a large side is left to a shuffle join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
