@@ -88,3 +88,53 @@ def index_dates(sources: Sequence[ClaimSource], prefix: str, year: int | str) ->
 def diagnosis_cohort(sources: Sequence[ClaimSource], prefix: str, year: int | str) -> DataFrame:
     """Distinct patients with at least one qualifying claim (step 1)."""
     return qualifying_claims(sources, prefix, year).select("patient_id").distinct()
+
+
+def index_dates_by_year(sources: Sequence[ClaimSource], prefix: str, years: Sequence[int]) -> DataFrame:
+    """Index dates for several study years in one pass: study_year, patient_id, index_date.
+
+    A claim belongs to year Y when its CLM_FROM_DT text starts with Y; a
+    patient can have an index date in several years.
+    """
+    texts = [str(y) for y in years]
+    frames = []
+    for s in sources:
+        in_years = reduce(lambda a, b: a | b, [F.col("CLM_FROM_DT").startswith(t) for t in texts])
+        frames.append(
+            s.df.where(in_years & any_slot_startswith(s.slots, prefix)).select(
+                F.substring("CLM_FROM_DT", 1, 4).cast("int").alias("study_year"),
+                F.col("DESYNPUF_ID").alias("patient_id"),
+                parse_ymd("CLM_FROM_DT").alias("event_date"),
+            )
+        )
+    return (
+        _union(frames)
+        .groupBy("study_year", "patient_id")
+        .agg(F.min("event_date").alias("index_date"))
+    )
+
+
+def condition_index_dates(
+    sources: Sequence[ClaimSource], conditions: Sequence[tuple[str, str]], year: int | str
+) -> DataFrame:
+    """Index dates for several conditions in one pass: condition, patient_id, index_date.
+
+    conditions are (name, code prefix) pairs; a claim row counts for every
+    condition whose prefix starts one of its slots.
+    """
+    frames = []
+    for s in sources:
+        any_condition = reduce(lambda a, b: a | b, [any_slot_startswith(s.slots, p) for _, p in conditions])
+        matched = F.array(*[F.when(any_slot_startswith(s.slots, p), F.lit(name)) for name, p in conditions])
+        frames.append(
+            s.df.where(F.col("CLM_FROM_DT").startswith(str(year)) & any_condition).select(
+                F.col("DESYNPUF_ID").alias("patient_id"),
+                parse_ymd("CLM_FROM_DT").alias("event_date"),
+                F.explode(F.filter(matched, lambda c: c.isNotNull())).alias("condition"),
+            )
+        )
+    return (
+        _union(frames)
+        .groupBy("condition", "patient_id")
+        .agg(F.min("event_date").alias("index_date"))
+    )

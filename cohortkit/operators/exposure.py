@@ -60,7 +60,7 @@ def followup_window(index: DataFrame, months: int) -> DataFrame:
     return index.select("patient_id", "index_date", window_end("index_date", months).alias("window_end"))
 
 
-def _in_window(index: DataFrame, fills: DataFrame, months: int):
+def in_window(index: DataFrame, fills: DataFrame, months: int):
     return (
         (index["patient_id"] == fills["patient_id"])
         & (fills["fill_date"] > index["index_date"])
@@ -75,7 +75,7 @@ def exposure_events(index: DataFrame, fills: DataFrame, months: int) -> DataFram
     """
     f = fills.alias("f")
     i = index.alias("i")
-    return i.join(f, _in_window(i, f, months), "inner").select(
+    return i.join(f, in_window(i, f, months), "inner").select(
         F.col("i.patient_id").alias("patient_id"), "i.index_date", "f.PDE_ID", "f.fill_date", "f.code"
     )
 
@@ -97,15 +97,16 @@ def fill_days(fills: DataFrame, *keys: str) -> DataFrame:
 def with_first_fill(index: DataFrame, fills: DataFrame, months: int) -> DataFrame:
     """Every index row plus first_fill_date, its earliest fill inside the window (or null).
 
-    A left join followed by a per-patient minimum: the aggregate reuses the
-    join's partitioning on patient_id, so the index side is shuffled once and
-    no index row is lost.
+    index needs patient_id and index_date and may carry more key columns
+    (such as a study year); they pass through. A left join followed by a
+    per-row minimum: the aggregate reuses the join's partitioning on
+    patient_id, so the index side is shuffled once and no index row is lost.
     """
     days = fill_days(fills).alias("f")
     i = index.alias("i")
     return (
-        i.join(days, _in_window(i, days, months), "left")
-        .groupBy(F.col("i.patient_id").alias("patient_id"), F.col("i.index_date").alias("index_date"))
+        i.join(days, in_window(i, days, months), "left")
+        .groupBy(*[F.col(f"i.{c}").alias(c) for c in index.columns])
         .agg(F.min("f.fill_date").alias("first_fill_date"))
     )
 
@@ -114,4 +115,4 @@ def exposed_cohort(index: DataFrame, fills: DataFrame, months: int) -> DataFrame
     """Index rows with at least one fill in the window (step 2): patient_id, index_date."""
     days = fill_days(fills).alias("f")
     i = index.alias("i")
-    return i.join(days, _in_window(i, days, months), "left_semi").select("patient_id", "index_date")
+    return i.join(days, in_window(i, days, months), "left_semi").select("patient_id", "index_date")

@@ -12,10 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions import age_years
+from cohortkit.functions import age_years, window_end
 from cohortkit.operators.demographics import age_on, birth_dates
-from cohortkit.operators.diagnoses import index_dates
-from cohortkit.operators.exposure import code_list, drug_fills, with_first_fill
+from cohortkit.operators.diagnoses import index_dates, index_dates_by_year
+from cohortkit.operators.exposure import (
+    code_list,
+    drug_fills,
+    fill_days,
+    in_window,
+    list_fills,
+    with_first_fill,
+)
 from cohortkit.params import StudyParams
 from cohortkit.session import new_run_dir
 from cohortkit.sources import ClaimInputs, load_inputs
@@ -29,19 +36,18 @@ def aged_flag(exposed: Column, index_date: Column, birth_date: Column, params: S
     return exposed & F.coalesce(old_enough, F.lit(False))
 
 
-def patient_flags(inputs: ClaimInputs, params: StudyParams = StudyParams()) -> DataFrame:
-    """One row per step-1 patient with the facts behind every step.
+def flags_from_index(idx: DataFrame, inputs: ClaimInputs, params: StudyParams) -> DataFrame:
+    """Attach first in-window fill, birth date, age and step flags to index rows.
 
-    Columns: patient_id, index_date, first_fill_date, exposed, birth_date,
-    age_years, aged. birth_date follows params.person_rule; age_years is the
-    calendar age; aged follows params.age_rule.
+    idx has patient_id, index_date and possibly more key columns, kept as is.
     """
-    idx = index_dates(inputs.claims(params.all_carrier_slots), params.code_prefix, params.study_year)
+    keys = [c for c in idx.columns if c not in ("patient_id", "index_date")]
     fills = drug_fills(inputs.drugs, code_list(inputs.ndc, params.drug_list))
     births = birth_dates(inputs.persons, params.person_rule)
     joined = with_first_fill(idx, fills, params.window_months).join(births, "patient_id", "left")
     exposed = F.col("first_fill_date").isNotNull()
     return joined.select(
+        *keys,
         "patient_id",
         "index_date",
         "first_fill_date",
@@ -52,16 +58,31 @@ def patient_flags(inputs: ClaimInputs, params: StudyParams = StudyParams()) -> D
     )
 
 
-def attrition(flags: DataFrame, *by: str) -> DataFrame:
+def patient_flags(inputs: ClaimInputs, params: StudyParams = StudyParams()) -> DataFrame:
+    """One row per step-1 patient with the facts behind every step.
+
+    Columns: patient_id, index_date, first_fill_date, exposed, birth_date,
+    age_years, aged. birth_date follows params.person_rule; age_years is the
+    calendar age; aged follows params.age_rule.
+    """
+    idx = index_dates(inputs.claims(params.all_carrier_slots), params.code_prefix, params.study_year)
+    return flags_from_index(idx, inputs, params)
+
+
+def attrition(flags: DataFrame, *by: str, groups: DataFrame | None = None) -> DataFrame:
     """Count patients remaining after each step: (*by, step, criterion, patients).
 
     flags needs one row per patient with boolean exposed and aged columns.
+    When groups (one row per wanted value of by) is given, groups without any
+    patient still get their three rows, with zeros.
     """
     counts = flags.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n1"),
         F.count_if("exposed").alias("_n2"),
         F.count_if("aged").alias("_n3"),
     )
+    if groups is not None:
+        counts = groups.join(counts, list(by), "left").fillna(0, subset=["_n1", "_n2", "_n3"])
     return counts.select(*by, F.expr(STEPS))
 
 
@@ -105,3 +126,112 @@ def cohort_patient_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient-level cohort table, written so reports can reuse it without rescanning claims."""
     flags = patient_flags(load_inputs(spark, data_dir))
     return write_table(flags, new_run_dir(spark, "cohort_patient_flags"))
+
+
+STUDY_YEARS = (2008, 2009, 2010)
+
+
+def funnel_by_study_year(inputs: ClaimInputs, years=STUDY_YEARS, params: StudyParams = StudyParams()) -> DataFrame:
+    """The funnel for several study years in one job: study_year, step, criterion, patients."""
+    idx = index_dates_by_year(inputs.claims(params.all_carrier_slots), params.code_prefix, years)
+    flags = flags_from_index(idx, inputs, params)
+    spark = inputs.ndc.sparkSession
+    wanted = spark.createDataFrame([(int(y),) for y in years], "study_year int")
+    return attrition(flags, "study_year", groups=wanted)
+
+
+def attrition_by_index_month(inputs: ClaimInputs, params: StudyParams = StudyParams()) -> DataFrame:
+    """Funnel counts by the 'yyyy-MM' month of each patient's index date (null month kept)."""
+    flags = patient_flags(inputs, params).withColumn("index_month", F.date_format("index_date", "yyyy-MM"))
+    return attrition(flags, "index_month")
+
+
+def list_names(ndc: DataFrame) -> DataFrame:
+    return ndc.select("list_name").distinct()
+
+
+def exposed_by_list(idx: DataFrame, inputs: ClaimInputs, months: int) -> DataFrame:
+    """(list_name, patient_id, index_date) for every list with a fill in the patient's window."""
+    days = fill_days(list_fills(inputs.drugs, inputs.ndc), "list_name").alias("f")
+    i = idx.alias("i")
+    return (
+        i.join(days, in_window(i, days, months), "inner")
+        .select("f.list_name", F.col("i.patient_id").alias("patient_id"), "i.index_date")
+        .distinct()
+    )
+
+
+def attrition_by_drug_list(inputs: ClaimInputs, params: StudyParams = StudyParams()) -> DataFrame:
+    """The funnel once per drug list of the code-list table: list_name, step, criterion, patients.
+
+    Step 1 does not depend on the list, so it is one scalar subquery; steps 2
+    and 3 come from one join of the index dates with the fills of all lists.
+    """
+    idx = index_dates(inputs.claims(params.all_carrier_slots), params.code_prefix, params.study_year)
+    births = birth_dates(inputs.persons, params.person_rule)
+    exposed = exposed_by_list(idx, inputs, params.window_months).join(births, "patient_id", "left")
+    aged = aged_flag(F.lit(True), F.col("index_date"), F.col("birth_date"), params)
+    counts = exposed.groupBy("list_name").agg(F.count(F.lit(1)).alias("_n2"), F.count_if(aged).alias("_n3"))
+    step1 = idx.select(F.count(F.lit(1))).scalar()
+    return (
+        list_names(inputs.ndc)
+        .join(counts, "list_name", "left")
+        .fillna(0, subset=["_n2", "_n3"])
+        .select("list_name", step1.alias("_n1"), "_n2", "_n3")
+        .select("list_name", F.expr(STEPS))
+    )
+
+
+def cohort_comedication(inputs: ClaimInputs, params: StudyParams = StudyParams()) -> DataFrame:
+    """For the final cohort, patients filling each drug list in their window: list_name, patients."""
+    final = patient_flags(inputs, params).where("aged").select("patient_id", "index_date")
+    counts = exposed_by_list(final, inputs, params.window_months).groupBy("list_name").agg(
+        F.count(F.lit(1)).alias("patients")
+    )
+    return list_names(inputs.ndc).join(counts, "list_name", "left").fillna(0, subset=["patients"])
+
+
+WINDOW_LENGTHS = (3, 6, 12, 24)
+
+
+def exposure_by_window_months(
+    inputs: ClaimInputs, lengths=WINDOW_LENGTHS, params: StudyParams = StudyParams()
+) -> DataFrame:
+    """Exposed cohort size for several window lengths: window_months, patients.
+
+    One join with the longest window finds each patient's first fill after the
+    index date; a shorter window holds a fill exactly when it holds that one.
+    """
+    idx = index_dates(inputs.claims(params.all_carrier_slots), params.code_prefix, params.study_year)
+    fills = drug_fills(inputs.drugs, code_list(inputs.ndc, params.drug_list))
+    first = with_first_fill(idx, fills, max(lengths)).where(F.col("first_fill_date").isNotNull())
+    counts = first.agg(
+        *[F.count_if(F.col("first_fill_date") < window_end("index_date", m)).alias(f"_m{m}") for m in lengths]
+    )
+    pairs = ", ".join(f"{int(m)}, _m{m}" for m in lengths)
+    return counts.select(F.expr(f"stack({len(lengths)}, {pairs}) AS (window_months, patients)"))
+
+
+def funnel_by_study_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel for study years 2008, 2009 and 2010."""
+    return funnel_by_study_year(load_inputs(spark, data_dir))
+
+
+def attrition_by_index_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel counts by month of the index date."""
+    return attrition_by_index_month(load_inputs(spark, data_dir))
+
+
+def attrition_by_drug_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel for every drug list."""
+    return attrition_by_drug_list(load_inputs(spark, data_dir))
+
+
+def cohort_comedication_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other listed drugs filled by the final cohort in the window."""
+    return cohort_comedication(load_inputs(spark, data_dir))
+
+
+def exposure_by_window_months_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposed cohort size for 3, 6, 12 and 24 month windows."""
+    return exposure_by_window_months(load_inputs(spark, data_dir))
