@@ -41,9 +41,14 @@ def flags_from_index(idx: DataFrame, inputs: ClaimInputs, params: StudyParams) -
 
     idx has patient_id, index_date and possibly more key columns, kept as is.
     """
-    keys = [c for c in idx.columns if c not in ("patient_id", "index_date")]
     fills = drug_fills(inputs.drugs, code_list(inputs.ndc, params.drug_list))
     births = birth_dates(inputs.persons, params.person_rule)
+    return flags_from_parts(idx, fills, births, params)
+
+
+def flags_from_parts(idx: DataFrame, fills: DataFrame, births: DataFrame, params: StudyParams) -> DataFrame:
+    """flags_from_index over given fills (patient_id, fill_date) and births (patient_id, birth_date)."""
+    keys = [c for c in idx.columns if c not in ("patient_id", "index_date")]
     joined = with_first_fill(idx, fills, params.window_months).join(births, "patient_id", "left")
     exposed = F.col("first_fill_date").isNotNull()
     return joined.select(
