@@ -43,26 +43,43 @@ def quarantined_rows(sources: Sequence[ClaimSource]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def earliest_copy(ts: str, columns: list[str]):
+    """Aggregate picking the copy with the smallest ts; among copies sharing it,
+    the one whose columns are non-null first, then smallest by value.
+
+    Copies sharing ts should be identical; the tie-break only makes the choice
+    deterministic (and prefers complete rows) when they are not. It is a
+    minimum of a struct, which Spark aggregates partially before the shuffle.
+    """
+    keys = []
+    for c in columns:
+        keys += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c)]
+    return F.min(F.struct(F.col(ts), *keys))
+
+
 def first_arrivals(source: ClaimSource) -> DataFrame:
     """One row per claim segment (CLM_ID, SEGMENT), from its earliest-arriving copy.
 
     All input columns are kept, plus copies (rows of the segment) and
-    first_load_ts / last_load_ts. The earliest copy is the minimum of a struct
-    led by LOAD_TS, an aggregate Spark computes partially before the shuffle.
+    first_load_ts / last_load_ts.
     """
     df = source.df
     if "SEGMENT" not in df.columns:
         df = df.withColumn("SEGMENT", F.lit(1))
     others = [c for c in df.columns if c not in ("CLM_ID", "SEGMENT", "LOAD_TS")]
-    first = F.min(F.struct("LOAD_TS", *others))
     return (
         df.groupBy("CLM_ID", "SEGMENT")
-        .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"), F.max("LOAD_TS").alias("last_load_ts"))
+        .agg(
+            earliest_copy("LOAD_TS", others).alias("_first"),
+            F.count(F.lit(1)).alias("copies"),
+            F.max("LOAD_TS").alias("last_load_ts"),
+        )
         .select(
             F.lit(source.name).alias("source"),
             "CLM_ID",
             "SEGMENT",
-            "_first.*",
+            *[F.col(f"_first.{c}").alias(c) for c in others],
+            F.col("_first.LOAD_TS").alias("LOAD_TS"),
             F.col("_first.LOAD_TS").alias("first_load_ts"),
             "last_load_ts",
             "copies",

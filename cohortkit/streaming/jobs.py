@@ -143,7 +143,9 @@ def stream_claims_dedup(spark: SparkSession, landing: str, out: str) -> DataFram
     keys = ["source", "CLM_ID", "SEGMENT"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*keys).agg(F.min(F.struct("LOAD_TS", "DESYNPUF_ID", "CLM_FROM_DT")).alias("f"))
+        firsts = batch.groupBy(*keys).agg(
+            quality.earliest_copy("LOAD_TS", ["DESYNPUF_ID", "CLM_FROM_DT"]).alias("f")
+        )
         firsts = firsts.select(*keys, "f.DESYNPUF_ID", "f.CLM_FROM_DT", F.col("f.LOAD_TS").alias("first_load_ts"))
         if batch_id > 0:
             seen = spark.read.schema(FIRST_ARRIVAL_SCHEMA).parquet(sink).where(F.col("batch_id") < batch_id)
