@@ -34,24 +34,27 @@ def _approx_ids(col: str = "patient_id"):
 def approx_attrition(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> DataFrame:
     """Estimated funnel counts: step, criterion, patients (double).
 
-    Step 1 is sketched straight from the qualifying claims. Steps 2 and 3 are
-    sketched from the in-window fills joined to the index dates and birth
-    dates, without deduplicating the exposed patients first.
+    The index dates are exact (the window needs them), but fills are not
+    deduplicated: every in-window fill row joins its patient's index and birth
+    date, and three sketches over those rows estimate the three steps in a
+    single aggregate.
     """
-    sources = inputs.claims(params.all_carrier_slots)
-    q = diagnoses.qualifying_claims(sources, params.code_prefix, params.study_year)
-    idx = q.groupBy("patient_id").agg(F.min("event_date").alias("index_date"))
-    fills = exposure.drug_fills(inputs.drugs, exposure.code_list(inputs.ndc, params.drug_list))
-    events = exposure.exposure_events(idx, fills, params.window_months).select("patient_id", "index_date")
+    idx = diagnoses.index_dates(inputs.claims(params.all_carrier_slots), params.code_prefix, params.study_year)
+    fills = exposure.drug_fills(inputs.drugs, exposure.code_list(inputs.ndc, params.drug_list)).alias("f")
+    i = idx.alias("i")
+    rows = i.join(fills, exposure.in_window(i, fills, params.window_months), "left").select(
+        F.col("i.patient_id").alias("patient_id"),
+        F.col("i.index_date").alias("index_date"),
+        F.col("f.fill_date").isNotNull().alias("exposed"),
+    )
     births = demographics.birth_dates(inputs.persons, params.person_rule)
-    aged = demographics.age_on(F.col("index_date"), F.col("birth_date"), params.age_rule) >= params.min_age
-    step23 = events.join(births, "patient_id", "left").agg(
-        F.approx_count_distinct("patient_id", SKETCH_RSD).alias("_n2"),
-        F.approx_count_distinct(F.when(aged, F.col("patient_id")), SKETCH_RSD).alias("_n3"),
+    old_enough = demographics.age_on(F.col("index_date"), F.col("birth_date"), params.age_rule) >= params.min_age
+    counts = rows.join(births, "patient_id", "left").agg(
+        _approx_ids().alias("_n1"),
+        F.approx_count_distinct(F.when(F.col("exposed"), F.col("patient_id")), SKETCH_RSD).alias("_n2"),
+        F.approx_count_distinct(F.when(F.col("exposed") & old_enough, F.col("patient_id")), SKETCH_RSD).alias("_n3"),
     )
-    step1 = q.agg(_approx_ids().alias("_n1"))
-    n1 = step1.select(F.col("_n1")).scalar()
-    return step23.select(n1.alias("_n1"), "_n2", "_n3").select(F.expr(STEPS)).select(
+    return counts.select(F.expr(STEPS)).select(
         "step", "criterion", F.col("patients").cast("double").alias("patients")
     )
 

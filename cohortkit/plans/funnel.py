@@ -9,7 +9,7 @@ all three steps. The whole report is a single plan with one scan per input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import age_years, window_end
@@ -155,43 +155,72 @@ def list_names(ndc: DataFrame) -> DataFrame:
     return ndc.select("list_name").distinct()
 
 
-def exposed_by_list(idx: DataFrame, inputs: ClaimInputs, months: int) -> DataFrame:
-    """(list_name, patient_id, index_date) for every list with a fill in the patient's window."""
-    days = fill_days(list_fills(inputs.drugs, inputs.ndc), "list_name").alias("f")
-    i = idx.alias("i")
+def lists_in_window(idx: DataFrame, days: DataFrame, months: int) -> DataFrame:
+    """Every index row plus lists: the drug lists with a fill day in the patient's window.
+
+    days has list_name, patient_id, fill_date. The array holds at most one
+    entry per drug list, so it stays small however many fills a patient has.
+    """
+    f, i = days.alias("f"), idx.alias("i")
     return (
-        i.join(days, in_window(i, days, months), "inner")
-        .select("f.list_name", F.col("i.patient_id").alias("patient_id"), "i.index_date")
-        .distinct()
+        i.join(f, in_window(i, f, months), "left")
+        .groupBy(*[F.col(f"i.{c}").alias(c) for c in idx.columns])
+        .agg(F.collect_set("f.list_name").alias("lists"))
     )
 
 
+def list_fill_days(inputs: ClaimInputs) -> DataFrame:
+    """Distinct (list_name, patient_id, fill_date) over the fills of every list."""
+    return fill_days(list_fills(inputs.drugs, inputs.ndc), "list_name")
+
+
 def attrition_by_drug_list(inputs: ClaimInputs, params: StudyParams = StudyParams()) -> DataFrame:
     """The funnel once per drug list of the code-list table: list_name, step, criterion, patients.
 
-    Step 1 does not depend on the list, so it is one scalar subquery; steps 2
-    and 3 come from one join of the index dates with the fills of all lists.
+    One per-patient table carries the set of lists filled in the window and
+    the age flag. Each patient emits one row per list in its set plus one row
+    with a null list, so a single aggregate yields steps 2 and 3 per list and,
+    in the null group, step 1. A window over that aggregate, which holds one
+    row per drug list, copies step 1 to every list.
     """
     idx = index_dates(inputs.claims(params.all_carrier_slots), params.code_prefix, params.study_year)
     births = birth_dates(inputs.persons, params.person_rule)
-    exposed = exposed_by_list(idx, inputs, params.window_months).join(births, "patient_id", "left")
+    patients = lists_in_window(idx, list_fill_days(inputs), params.window_months).join(births, "patient_id", "left")
     aged = aged_flag(F.lit(True), F.col("index_date"), F.col("birth_date"), params)
-    counts = exposed.groupBy("list_name").agg(F.count(F.lit(1)).alias("_n2"), F.count_if(aged).alias("_n3"))
-    step1 = idx.select(F.count(F.lit(1))).scalar()
+    with_total = F.concat(F.array(F.lit(None).cast("string")), F.col("lists"))
+    counts = (
+        patients.select(F.explode(with_total).alias("list_name"), aged.alias("_aged"))
+        .groupBy("list_name")
+        .agg(F.count(F.lit(1)).alias("_n2"), F.count_if("_aged").alias("_n3"))
+    )
+    everyone = F.max(F.when(F.col("list_name").isNull(), F.col("_n2"))).over(Window.partitionBy())
     return (
         list_names(inputs.ndc)
-        .join(counts, "list_name", "left")
+        .join(counts, "list_name", "full")
+        .withColumn("_n1", F.coalesce(everyone, F.lit(0)))
+        .where(F.col("list_name").isNotNull())
         .fillna(0, subset=["_n2", "_n3"])
-        .select("list_name", step1.alias("_n1"), "_n2", "_n3")
         .select("list_name", F.expr(STEPS))
     )
 
 
 def cohort_comedication(inputs: ClaimInputs, params: StudyParams = StudyParams()) -> DataFrame:
-    """For the final cohort, patients filling each drug list in their window: list_name, patients."""
-    final = patient_flags(inputs, params).where("aged").select("patient_id", "index_date")
-    counts = exposed_by_list(final, inputs, params.window_months).groupBy("list_name").agg(
-        F.count(F.lit(1)).alias("patients")
+    """For the final cohort, patients filling each drug list in their window: list_name, patients.
+
+    The final cohort's window is the exposure window, so one per-patient set
+    of lists filled in the window decides both: a patient is in the cohort
+    when the set holds the study list and the age test passes, and then
+    counts once for every list in the set.
+    """
+    idx = index_dates(inputs.claims(params.all_carrier_slots), params.code_prefix, params.study_year)
+    births = birth_dates(inputs.persons, params.person_rule)
+    patients = lists_in_window(idx, list_fill_days(inputs), params.window_months).join(births, "patient_id", "left")
+    exposed = F.array_contains("lists", params.drug_list)
+    final = patients.where(aged_flag(exposed, F.col("index_date"), F.col("birth_date"), params))
+    counts = (
+        final.select(F.explode("lists").alias("list_name"))
+        .groupBy("list_name")
+        .agg(F.count(F.lit(1)).alias("patients"))
     )
     return list_names(inputs.ndc).join(counts, "list_name", "left").fillna(0, subset=["patients"])
 
