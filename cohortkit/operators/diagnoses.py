@@ -18,7 +18,8 @@ from cohortkit.functions import any_slot_startswith, parse_ymd
 from cohortkit.sources import ClaimSource
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack DataFrames by column name, duplicates kept."""
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -34,7 +35,7 @@ def qualifying_claims(
 
     Duplicate claim rows stay; event_date is null when CLM_FROM_DT does not parse.
     """
-    return _union(
+    return union_all(
         s.df.where(claim_filter(s, prefix, year)).select(
             F.col("DESYNPUF_ID").alias("patient_id"),
             parse_ymd("CLM_FROM_DT").alias("event_date"),
@@ -68,7 +69,7 @@ def diagnosis_events(
             .where(F.col("code").startswith(prefix))
             .select("patient_id", "event_date", "source", "slot", "code", *extra)
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def index_dates(sources: Sequence[ClaimSource], prefix: str, year: int | str) -> DataFrame:
@@ -108,7 +109,7 @@ def index_dates_by_year(sources: Sequence[ClaimSource], prefix: str, years: Sequ
             )
         )
     return (
-        _union(frames)
+        union_all(frames)
         .groupBy("study_year", "patient_id")
         .agg(F.min("event_date").alias("index_date"))
     )
@@ -134,7 +135,7 @@ def condition_index_dates(
             )
         )
     return (
-        _union(frames)
+        union_all(frames)
         .groupBy("condition", "patient_id")
         .agg(F.min("event_date").alias("index_date"))
     )

@@ -241,11 +241,15 @@ def batch_fill_days(drugs: DataFrame, codes: DataFrame) -> DataFrame:
 def cohort_flags_upsert(
     spark: SparkSession, inputs: ClaimInputs, root: str, batches: list[Batch], params: StudyParams = DEFAULT
 ) -> DataFrame:
-    """Apply claim and fill arrival batches in order to stored patient tables under root."""
+    """Apply claim and fill arrival batches in order to stored patient tables under root.
+
+    Beneficiaries and code lists do not change between batches, so the birth
+    dates and the study code list are written once and read by every merge.
+    """
     stores = CohortStores.under(spark, root)
     sources = inputs.claims(params.all_carrier_slots)
-    codes = exposure.code_list(inputs.ndc, params.drug_list)
-    births = demographics.birth_dates(inputs.persons, params.person_rule)
+    codes = write_once(exposure.code_list(inputs.ndc, params.drug_list), f"{root}/codes")
+    births = write_once(demographics.birth_dates(inputs.persons, params.person_rule), f"{root}/births")
     flags = stores.flags.read(-1)
     for version, batch in enumerate(batches):
         batch_idx = diagnoses.index_dates(batch_sources(sources, batch), params.code_prefix, params.study_year)
@@ -254,6 +258,12 @@ def cohort_flags_upsert(
     return flags
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write a static input of the merges as a table and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cohort_flags_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored patient cohort table current, one monthly arrival batch at a time."""
     inputs = load_inputs(spark, data_dir)

@@ -14,7 +14,7 @@ from cohortkit import presets
 from cohortkit.functions import age_days365, age_years, parse_ymd
 from cohortkit.functions.codes import any_slot_startswith
 from cohortkit.operators import demographics, diagnoses, exposure
-from cohortkit.operators.diagnoses import _union
+from cohortkit.operators.diagnoses import union_all
 from cohortkit.params import StudyParams
 from cohortkit.sources import ClaimInputs, load_inputs
 
@@ -67,7 +67,7 @@ def claim_categories(inputs: ClaimInputs) -> DataFrame:
                 F.explode(F.array_distinct(F.filter(cats, lambda c: c.isNotNull()))).alias("category"),
             )
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def diagnosis_category_prevalence(inputs: ClaimInputs) -> DataFrame:
@@ -78,20 +78,14 @@ def diagnosis_category_prevalence(inputs: ClaimInputs) -> DataFrame:
 
 
 def slot_catalog(spark: SparkSession) -> DataFrame:
-    """All 43 (source, slot) pairs with whether the study reads them."""
-    rows = []
-    for s in inputs_sources():
-        for slot in s[1]:
-            rows.append((s[0], slot, slot in s[2]))
-    return spark.createDataFrame(rows, "source string, slot string, read boolean")
-
-
-def inputs_sources():
-    return [
+    """All 43 (source, slot) pairs, and whether the study reads each one."""
+    tables = [
         ("inpatient", presets.HOSPITAL_SLOTS, presets.HOSPITAL_SLOTS),
         ("outpatient", presets.HOSPITAL_SLOTS, presets.HOSPITAL_SLOTS),
         ("carrier", presets.CARRIER_SLOTS_ALL, presets.CARRIER_SLOTS_STUDY),
     ]
+    rows = [(source, slot, slot in read) for source, slots, read in tables for slot in slots]
+    return spark.createDataFrame(rows, "source string, slot string, read boolean")
 
 
 def slot_match_counts(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> DataFrame:
@@ -123,7 +117,7 @@ def omitted_slot_patients(inputs: ClaimInputs, params: StudyParams = DEFAULT) ->
                 F.coalesce(any_slot_startswith(study[s.name], params.code_prefix), F.lit(False)).alias("in_study"),
             )
         )
-    per_patient = _union(frames).groupBy("patient_id").agg(
+    per_patient = union_all(frames).groupBy("patient_id").agg(
         F.max("in_study").alias("in_study"),
         F.min(F.when(F.col("in_study"), F.col("event_date"))).alias("index_date"),
         F.min("event_date").alias("index_date_all_slots"),

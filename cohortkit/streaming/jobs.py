@@ -7,14 +7,13 @@ same call on the same output folder after a stop resumes from the checkpoint.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.operators import demographics, diagnoses, exposure, quality
+from cohortkit.operators.diagnoses import union_all
 from cohortkit.operators.snapshots import SnapshotTable
 from cohortkit.params import StudyParams
 from cohortkit.plans.funnel import attrition
@@ -46,10 +45,6 @@ def append_to_files(df: DataFrame, sink: str, checkpoint: str, name: str) -> Str
     )
 
 
-def _union(frames):
-    return reduce(DataFrame.unionByName, frames)
-
-
 # Append-only jobs -----------------------------------------------------------
 
 
@@ -97,7 +92,7 @@ def stream_claim_quarantine(spark: SparkSession, landing: str, out: str) -> Data
             .trigger(availableNow=True)
             .start()
         )
-    return _union(
+    return union_all(
         spark.read.parquet(f"{out}/{name}")
         .where(F.col("status") == "quarantine")
         .select("source", "CLM_ID", "LOAD_TS", "DESYNPUF_ID", "CLM_FROM_DT", "reason")
@@ -153,7 +148,7 @@ def stream_claims_dedup(spark: SparkSession, landing: str, out: str) -> DataFram
         firsts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     finish(
-        _union(frames).writeStream.foreachBatch(write)
+        union_all(frames).writeStream.foreachBatch(write)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
