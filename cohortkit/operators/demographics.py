@@ -39,6 +39,22 @@ def latest_person_row(persons: DataFrame, order_col: str = "FILE_YEAR", extra: t
     )
 
 
+def person_birth_summary(persons: DataFrame) -> DataFrame:
+    """Both birth-date rules in one pass over the beneficiaries.
+
+    Columns: patient_id, birth_date (earliest parsed over all rows) and
+    latest_birth_date (the parse of the greatest-FILE_YEAR row, maybe null).
+    """
+    return (
+        persons.groupBy(F.col("DESYNPUF_ID").alias("patient_id"))
+        .agg(
+            F.min(parse_ymd("BENE_BIRTH_DT")).alias("birth_date"),
+            F.max(F.struct("FILE_YEAR", "BENE_BIRTH_DT")).alias("_latest"),
+        )
+        .select("patient_id", "birth_date", parse_ymd("_latest.BENE_BIRTH_DT").alias("latest_birth_date"))
+    )
+
+
 def birth_dates(persons: DataFrame, person_rule: str = "any") -> DataFrame:
     """patient_id, birth_date under the chosen rule ('any' or 'latest')."""
     if person_rule == "any":

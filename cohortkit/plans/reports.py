@@ -250,11 +250,9 @@ def age_cohort_demographics(inputs: ClaimInputs, params: StudyParams = DEFAULT)
 
 def rule_difference_patients(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> DataFrame:
     """Exposed patients whose age-step outcome differs between the two rule sets."""
-    latest = demographics.latest_person_row(inputs.persons).select(
-        "patient_id", F.col("birth_date").alias("latest_birth_date")
-    )
-    both = exposed_ages(inputs, params).join(latest, "patient_id", "left")
-    default = F.coalesce(F.col("max_age_years") >= params.min_age, F.lit(False))
+    births = demographics.person_birth_summary(inputs.persons)
+    both = _exposed(inputs, params).join(births, "patient_id", "left")
+    default = F.coalesce(age_years("index_date", "birth_date") >= params.min_age, F.lit(False))
     latest_days = F.coalesce(age_days365("index_date", "latest_birth_date") >= params.min_age, F.lit(False))
     return (
         both.select("patient_id", "index_date", default.alias("passes_default"), latest_days.alias("passes_latest_days365"))

@@ -7,12 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a cohort job wants on any cluster: adaptive execution (runtime
-# partition coalescing, skew-join splitting, broadcast conversion) and UTC.
+# partition coalescing, skew-join splitting, broadcast conversion), UTC, and
+# RocksDB for streaming state, which keeps per-patient state off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
