@@ -4,7 +4,7 @@ The library finds patients by diagnosis code across wide claim tables, gives
 each an index date, keeps those who filled a listed drug inside a follow-up
 window, restricts them by age on the index date and reports how many remain
 after each step. Every operator takes and returns DataFrames; nothing is
-collected to the driver and nothing runs until the caller asks for a result.
+collected to the Spark driver and nothing runs until the caller asks for a result.
 """
 
 from cohortkit.params import StudyParams

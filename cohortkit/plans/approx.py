@@ -1,13 +1,15 @@
 """Approximate reports for very large claim sets.
 
-Distinct patient counts use HyperLogLog++ sketches (approx_count_distinct),
-which merge partial sketches instead of shuffling every patient id to a
-deduplicating stage; quantiles use Spark's Greenwald-Khanna percentile_approx.
+Distinct patient counts use HyperLogLog sketches (Apache DataSketches, via
+hll_sketch_agg), which merge partial sketches instead of shuffling every
+patient id to a deduplicating stage. While a group is small the sketch keeps
+exact hash coupons, so small groups are counted exactly rather than estimated.
+Quantiles use Spark's Greenwald-Khanna percentile_approx.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.functions import age_days365
@@ -19,16 +21,20 @@ from cohortkit.sources import ClaimInputs, load_inputs
 
 DEFAULT = StudyParams()
 
-# Relative standard deviation of the HyperLogLog++ sketches. 1% keeps a 5%
-# error bound about five standard deviations away. Finer settings are not
-# worth it: Spark holds one aggregation-buffer field per 10 registers, so the
-# 2^14 registers of this setting are already 1,639 fields per sketch.
-SKETCH_RSD = 0.01
+# log2 of the number of HLL buckets: 2^14 buckets give a relative standard
+# error of about 0.8%, keeping a 5% bound six standard errors away, in about
+# 8 KB per sketch.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(col: Column) -> Column:
+    """Estimated number of distinct non-null values of col."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
 
 
 def _approx_ids(col: str = "patient_id"):
     """Estimated distinct ids, a null id counting as one."""
-    return F.approx_count_distinct(col, SKETCH_RSD) + F.max(F.col(col).isNull().cast("int"))
+    return distinct_estimate(F.col(col)) + F.max(F.col(col).isNull().cast("int"))
 
 
 def approx_attrition(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> DataFrame:
@@ -51,8 +57,8 @@ def approx_attrition(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> Data
     old_enough = demographics.age_on(F.col("index_date"), F.col("birth_date"), params.age_rule) >= params.min_age
     counts = rows.join(births, "patient_id", "left").agg(
         _approx_ids().alias("_n1"),
-        F.approx_count_distinct(F.when(F.col("exposed"), F.col("patient_id")), SKETCH_RSD).alias("_n2"),
-        F.approx_count_distinct(F.when(F.col("exposed") & old_enough, F.col("patient_id")), SKETCH_RSD).alias("_n3"),
+        distinct_estimate(F.when(F.col("exposed"), F.col("patient_id"))).alias("_n2"),
+        distinct_estimate(F.when(F.col("exposed") & old_enough, F.col("patient_id"))).alias("_n3"),
     )
     return counts.select(F.expr(STEPS)).select(
         "step", "criterion", F.col("patients").cast("double").alias("patients")
@@ -63,7 +69,7 @@ def approx_diagnosis_category_prevalence(inputs: ClaimInputs) -> DataFrame:
     """Exact claim counts and estimated distinct patients per (claim_year, category)."""
     return claim_categories(inputs).groupBy("claim_year", "category").agg(
         F.count(F.lit(1)).alias("claims"),
-        F.approx_count_distinct("patient_id", SKETCH_RSD).cast("double").alias("patients"),
+        distinct_estimate(F.col("patient_id")).alias("patients"),
     )
 
 

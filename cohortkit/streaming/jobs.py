@@ -255,7 +255,8 @@ def stream_daily_diagnoses(
     The claim date is the event time. A day's count is written once the
     watermark (latest claim date seen minus the allowance) passes the end of
     the day; claims for days already closed are dropped, as are events whose
-    claim date does not parse.
+    claim date does not parse. Spark judges lateness against the watermark as
+    of the previous micro-batch.
     """
     sources = claim_feeds(spark, landing, all_carrier_slots=params.all_carrier_slots)
     events = diagnoses.diagnosis_events(sources, params.code_prefix, params.study_year)

@@ -137,3 +137,24 @@ def test_attrition_report_revised_by_late_rows(run):
     assert after["attrition"] == rows(funnel.attrition_funnel(inputs))
     assert first["attrition"] != after["attrition"]
     assert rerun["attrition"] == after["attrition"]
+
+
+def test_daily_counts_close_after_lateness(spark):
+    """A claim for a day already closed by the watermark is dropped; others count."""
+    root = f"{shared_dir(spark)}/cohortkit-tests/{uuid.uuid4().hex}"
+    landing = f"{root}/landing"
+    early = make_inputs(spark, "1,inpatient,P01,20090105,ICD9_DGNS_CD_1,25000\n2,inpatient,P02,20090105,ICD9_DGNS_CD_1,25001", "", "")
+    later = make_inputs(spark, "3,carrier,P03,20090320,ICD9_DGNS_CD_1,25000", "", "")
+    more = make_inputs(spark, "6,carrier,P06,20090321,ICD9_DGNS_CD_1,25000", "", "")
+    late = make_inputs(spark, "4,outpatient,P04,20090106,ICD9_DGNS_CD_1,25000\n5,outpatient,P05,20090318,ICD9_DGNS_CD_1,25000", "", "")
+    # Spark drops a row as late against the watermark of the previous micro-batch,
+    # so the late wave comes two batches after the claim that moved the watermark.
+    waves = ((early, "2009-01-20"), (later, "2009-04-01"), (more, "2009-04-05"), (late, "2009-05-01"))
+    for wave, when in waves:
+        land(root, {t: df for t, df in stamped(wave, when).items() if t != "drug_events"})
+    daily = jobs.stream_daily_diagnoses(spark, landing, f"{root}/out", lateness="10 days")
+    got = sorted((str(r.claim_date), r.events) for r in daily.collect())
+    # 2009-01-06 arrives after the watermark passed 2009-03-10 and is dropped;
+    # 2009-03-18 is within ten days of 2009-03-20 and still open.
+    assert ("2009-01-05", 2) in got
+    assert all(day != "2009-01-06" for day, _ in got)
