@@ -40,13 +40,15 @@ def _approx_ids(col: str = "patient_id"):
 def approx_attrition(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> DataFrame:
     """Estimated funnel counts: step, criterion, patients (double).
 
-    The index dates are exact (the window needs them), but fills are not
-    deduplicated: every in-window fill row joins its patient's index and birth
-    date, and three sketches over those rows estimate the three steps in a
-    single aggregate.
+    The index dates are exact (the window needs them). Fills are reduced to
+    distinct (patient, day) on the map side, so a very active patient cannot
+    overload one join task; every in-window fill day then joins its patient's
+    index and birth date, and three sketches over those rows estimate the
+    three steps in one aggregate, with no per-patient deduplication.
     """
     idx = diagnoses.index_dates(inputs.claims(params.all_carrier_slots), params.code_prefix, params.study_year)
-    fills = exposure.drug_fills(inputs.drugs, exposure.code_list(inputs.ndc, params.drug_list)).alias("f")
+    fills = exposure.drug_fills(inputs.drugs, exposure.code_list(inputs.ndc, params.drug_list))
+    fills = exposure.fill_days(fills).alias("f")
     i = idx.alias("i")
     rows = i.join(fills, exposure.in_window(i, fills, params.window_months), "left").select(
         F.col("i.patient_id").alias("patient_id"),
