@@ -65,3 +65,12 @@ def test_funnel_pushes_filters_and_prunes_columns(spark, data_root):
     assert "StringStartsWith(ICD9_DGNS_CD_1,250)" in plan
     assert "CLM_PMT_AMT" not in plan and "LINE_NCH_PMT_AMT" not in plan and "TOT_RX_CST_AMT" not in plan
     assert "LINE_ICD9_DGNS_CD_12" not in plan
+
+
+def test_per_patient_reductions_combine_before_the_shuffle(spark, data_root):
+    """A patient holding a large share of rows is collapsed on the map side."""
+    inputs = load_inputs(spark, os.path.join(data_root, "sf0.01"))
+    plan = plan_text(funnel.patient_flags(inputs))
+    # Each reduction appears as a partial aggregate feeding its exchange.
+    for partial in ("partial_min(event_date", "partial_min(CASE WHEN"):
+        assert partial in plan
