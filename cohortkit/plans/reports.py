@@ -140,20 +140,28 @@ def omitted_slot_patients(inputs: ClaimInputs, params: StudyParams = DEFAULT) ->
 def index_claim_details(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> DataFrame:
     """The claims and slots dated on each patient's index date (distinct rows).
 
-    Joined on (patient_id, date) rather than patient alone, so a very active
-    patient's events spread over many join keys.
+    The distinct diagnosis events, a small filtered part of the claims, are
+    checkpointed to the shared checkpoint folder so that both the per-patient
+    minimum and the join back read them without rescanning the claim tables.
+    The join is on (patient_id, date) rather than patient alone, so a very
+    active patient's events spread over many join keys.
     """
     sources = inputs.claims(params.all_carrier_slots)
-    idx = diagnoses.index_dates(sources, params.code_prefix, params.study_year).where(
-        F.col("index_date").isNotNull()
+    events = (
+        diagnoses.diagnosis_events(sources, params.code_prefix, params.study_year, extra=("CLM_ID",))
+        .select("patient_id", "event_date", "source", "CLM_ID", "slot", "code")
+        .distinct()
+        .checkpoint()
+    )
+    idx = (
+        events.groupBy("patient_id")
+        .agg(F.min("event_date").alias("index_date"))
+        .where(F.col("index_date").isNotNull())
     )
-    ev = diagnoses.diagnosis_events(sources, params.code_prefix, params.study_year, extra=("CLM_ID",)).alias("e")
-    i = idx.alias("i")
+    e, i = events.alias("e"), idx.alias("i")
     cond = F.col("i.patient_id").eqNullSafe(F.col("e.patient_id")) & (F.col("i.index_date") == F.col("e.event_date"))
-    return (
-        i.join(ev, cond, "inner")
-        .select(F.col("i.patient_id").alias("patient_id"), "i.index_date", "e.source", "e.CLM_ID", "e.slot", "e.code")
-        .distinct()
+    return i.join(e, cond, "inner").select(
+        F.col("i.patient_id").alias("patient_id"), "i.index_date", "e.source", "e.CLM_ID", "e.slot", "e.code"
     )
 
 

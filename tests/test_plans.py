@@ -28,6 +28,7 @@ SINGLE_PASS = [
     reports.rule_difference_patients_job,
     reports.slot_match_counts_job,
     reports.diagnosis_category_prevalence_job,
+    reports.index_claim_details_job,
     approx.approx_attrition_job,
     approx.approx_age_quantiles_job,
 ]
