@@ -21,12 +21,18 @@ def code_list(ndc: DataFrame, list_name: str) -> DataFrame:
     return ndc.where(F.col("list_name") == list_name).select("code").distinct()
 
 
-def drug_fills(drugs: DataFrame, codes: DataFrame) -> DataFrame:
+def drug_fills(drugs: DataFrame, codes: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Fills whose PROD_SRVC_ID equals a listed code as exact text; duplicates kept.
 
-    Columns: PDE_ID, patient_id, fill_date, code.
+    Columns: PDE_ID, patient_id, fill_date, code. broadcast says whether the
+    code list is known to be small enough to copy to every executor; when
+    None, its size is checked now.
     """
-    listed = broadcast_if_small(codes.select(F.col("code").alias("_code")).distinct())
+    listed = codes.select(F.col("code").alias("_code")).distinct()
+    if broadcast is None:
+        listed = broadcast_if_small(listed)
+    elif broadcast:
+        listed = F.broadcast(listed)
     return (
         drugs.join(listed, drugs["PROD_SRVC_ID"] == listed["_code"], "left_semi")
         .select(

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether df has at most max_rows rows; reads at most max_rows + 1 of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark df for broadcast only after checking it has at most max_rows rows.
 
-    The check reads at most max_rows + 1 rows, so it stays cheap even when the
-    side turns out to be large; a large side is left to a shuffle join.
+    The check stays cheap even when the side turns out to be large; a large
+    side is left to a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df

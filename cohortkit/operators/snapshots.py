@@ -8,6 +8,7 @@ every version is a written table that cuts the lineage of the merges before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -48,3 +49,34 @@ class SnapshotTable:
     def write(self, df: DataFrame, version: int) -> DataFrame:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
         return self.read(version)
+
+
+class AppendLog:
+    """A table grown by appends, one folder per version: root/version=N holds
+    only the rows added by version N.
+
+    Reading through version N takes every folder up to N (a partition filter),
+    so each append writes only its new rows; rewriting a version replaces just
+    that version's rows, which keeps replays safe.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        path = f"{self.root}/version={version:06d}"
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def read_through(self, version: int) -> DataFrame:
+        if version < 0:
+            return self.spark.createDataFrame([], self.schema)
+        with_version = T.StructType(self.schema.fields + [T.StructField("version", T.IntegerType())])
+        return (
+            self.spark.read.schema(with_version)
+            .parquet(self.root)
+            .where(F.col("version") <= version)
+            .select(*self.schema.fieldNames())
+        )

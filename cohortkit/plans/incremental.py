@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.operators import demographics, diagnoses, exposure
-from cohortkit.operators.snapshots import SnapshotTable
+from cohortkit.operators.sizing import is_small
+from cohortkit.operators.snapshots import AppendLog, SnapshotTable
 from cohortkit.params import StudyParams
 from cohortkit.plans.funnel import flags_from_parts
 from cohortkit.session import new_run_dir
@@ -189,17 +190,20 @@ def index_dates_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class CohortStores:
-    """The stored tables behind an incrementally maintained patient cohort."""
+    """The stored tables behind an incrementally maintained patient cohort.
 
-    index: SnapshotTable
-    fill_days: SnapshotTable
+    The patient flags table (which also holds each patient's index date) is a
+    snapshot per batch; the study-drug fill days are an append-only log, since
+    they only ever grow.
+    """
+
+    fill_days: AppendLog
     flags: SnapshotTable
 
     @classmethod
     def under(cls, spark: SparkSession, root: str) -> "CohortStores":
         return cls(
-            SnapshotTable(spark, f"{root}/index_dates", INDEX_SCHEMA),
-            SnapshotTable(spark, f"{root}/fill_days", FILL_DAY_SCHEMA),
+            AppendLog(spark, f"{root}/fill_days", FILL_DAY_SCHEMA),
             SnapshotTable(spark, f"{root}/patient_flags", FLAGS_SCHEMA),
         )
 
@@ -218,13 +222,14 @@ def merge_cohort_batch(
     recomputed; all other patient rows are carried over unchanged. Returns the
     patient flags table as of version.
     """
-    old_idx = stores.index.read(version - 1)
-    old_days = stores.fill_days.read(version - 1)
     old_flags = stores.flags.read(version - 1)
+    old_idx = old_flags.select("patient_id", "index_date")
+    idx = merge_index_dates(old_idx, batch_idx)
 
-    idx = stores.index.write(merge_index_dates(old_idx, batch_idx), version)
-    new_days = batch_days.join(old_days, ["patient_id", "fill_date"], "left_anti").distinct()
-    days = stores.fill_days.write(old_days.unionByName(new_days), version)
+    seen = stores.fill_days.read_through(version - 1)
+    fresh_days = batch_days.join(seen, ["patient_id", "fill_date"], "left_anti").distinct()
+    new_days = stores.fill_days.write(fresh_days, version)
+    days = stores.fill_days.read_through(version)
 
     affected = changed_patients(old_idx, idx).unionByName(new_days.select("patient_id")).distinct()
     aff_idx = idx.join(affected, same_patient(idx, affected), "left_semi")
@@ -234,8 +239,9 @@ def merge_cohort_batch(
     return stores.flags.write(kept.unionByName(fresh.select(*FLAGS_SCHEMA.fieldNames())), version)
 
 
-def batch_fill_days(drugs: DataFrame, codes: DataFrame) -> DataFrame:
-    return exposure.fill_days(exposure.drug_fills(drugs, codes))
+def batch_fill_days(drugs: DataFrame, codes: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Distinct (patient_id, fill_date) of the batch's fills whose code is listed."""
+    return exposure.fill_days(exposure.drug_fills(drugs, codes, broadcast))
 
 
 def cohort_flags_upsert(
@@ -244,16 +250,18 @@ def cohort_flags_upsert(
     """Apply claim and fill arrival batches in order to stored patient tables under root.
 
     Beneficiaries and code lists do not change between batches, so the birth
-    dates and the study code list are written once and read by every merge.
+    dates and the study code list are written once and read by every merge;
+    the code list's size is checked once, before the first batch.
     """
     stores = CohortStores.under(spark, root)
     sources = inputs.claims(params.all_carrier_slots)
     codes = write_once(exposure.code_list(inputs.ndc, params.drug_list), f"{root}/codes")
+    small_codes = is_small(codes)
     births = write_once(demographics.birth_dates(inputs.persons, params.person_rule), f"{root}/births")
     flags = stores.flags.read(-1)
     for version, batch in enumerate(batches):
         batch_idx = diagnoses.index_dates(batch_sources(sources, batch), params.code_prefix, params.study_year)
-        days = batch_fill_days(inputs.drugs.where(batch.predicate()), codes)
+        days = batch_fill_days(inputs.drugs.where(batch.predicate()), codes, small_codes)
         flags = merge_cohort_batch(stores, version, batch_idx, days, births, params)
     return flags
 
