@@ -74,6 +74,7 @@ def stream_claim_quarantine(spark: SparkSession, landing: str, out: str) -> Data
     Each micro-batch is written once, partitioned by status, under its batch
     id; a replayed batch overwrites its own folder with the same rows.
     """
+    queries = []
     for s in claim_feeds(spark, landing):
 
         def write(batch: DataFrame, batch_id: int, name=s.name, slots=s.slots) -> None:
@@ -86,12 +87,15 @@ def stream_claim_quarantine(spark: SparkSession, landing: str, out: str) -> Data
                 .parquet(f"{out}/{name}/batch_id={batch_id}")
             )
 
-        finish(
+        queries.append(
             s.df.writeStream.foreachBatch(write)
             .option("checkpointLocation", f"{out}/_checkpoint/{s.name}")
             .trigger(availableNow=True)
             .start()
         )
+    # The three feeds are independent queries and run side by side.
+    for query in queries:
+        finish(query)
     return union_all(
         spark.read.parquet(f"{out}/{name}")
         .where(F.col("status") == "quarantine")
