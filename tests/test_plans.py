@@ -75,3 +75,41 @@ def test_per_patient_reductions_combine_before_the_shuffle(spark, data_root):
     # Each reduction appears as a partial aggregate feeding its exchange.
     for partial in ("partial_min(event_date", "partial_min(CASE WHEN"):
         assert partial in plan
+
+
+def test_hot_patient_fills_are_salted(spark, data_root):
+    """One patient holding over a third of the fills is spread over many join keys, rows unchanged."""
+    from pyspark.sql import functions as F
+
+    from cohortkit.operators import diagnoses, exposure
+
+    inputs = load_inputs(spark, os.path.join(data_root, "sf0.01"))
+    idx = diagnoses.index_dates(inputs.claims(), "250", 2009)
+    fills = exposure.drug_fills(inputs.drugs, exposure.code_list(inputs.ndc, "lovastatin"))
+    hot = idx.where(F.col("patient_id").isNotNull()).orderBy("patient_id").first()
+    # Made-up fills for one patient, more than all the real fills together.
+    hot_fills = spark.range(4000).select(
+        F.col("id").alias("PDE_ID"),
+        F.lit(hot.patient_id).alias("patient_id"),
+        F.date_add(F.lit(hot.index_date), (F.col("id") % 300 + 1).cast("int")).alias("fill_date"),
+        F.lit("00000000000").alias("code"),
+    )
+    skewed = fills.unionByName(hot_fills)
+    events = exposure.exposure_events(idx, skewed, 12)
+    # Brute force: the same window join without salting.
+    i, f = idx.alias("i"), skewed.alias("f")
+    plain = i.join(f, exposure.in_window(i, f, 12)).select("i.patient_id", "i.index_date", "f.PDE_ID", "f.fill_date", "f.code")
+
+    def rows(df):
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    assert rows(events) == rows(plain)
+    per_key = (
+        skewed.where(F.col("patient_id") == hot.patient_id)
+        .select(F.pmod(F.xxhash64("PDE_ID", "fill_date", "code"), F.lit(exposure.FILL_SALTS)).alias("s"))
+        .groupBy("s")
+        .count()
+        .collect()
+    )
+    assert len(per_key) == exposure.FILL_SALTS
+    assert max(r["count"] for r in per_key) < 4000 / 8
