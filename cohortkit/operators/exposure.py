@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions import parse_ymd, window_end
+from cohortkit.operators import skew
 from cohortkit.operators.sizing import broadcast_if_small
 
 
@@ -75,24 +76,21 @@ def in_window(index: DataFrame, fills: DataFrame, months: int):
 
 
 # Each patient's raw fills are spread over this many join keys, so a patient
-# holding a large share of all fills is split over as many tasks. The index
-# side, one row per patient, is copied once per key.
-FILL_SALTS = 16
+# holding a large share of all fills is split over as many tasks.
+FILL_SALTS = skew.SALTS
 
 
 def exposure_events(index: DataFrame, fills: DataFrame, months: int, salts: int = FILL_SALTS) -> DataFrame:
     """One row per (index row, fill) with the fill inside the window.
 
     Columns: patient_id, index_date, PDE_ID, fill_date, code. Fills are joined
-    row by row (nothing to pre-aggregate), so the join key is salted: each fill
-    gets a salt hashed from its own columns, deterministic under recomputation,
-    and each index row is repeated for every salt.
+    row by row (nothing to pre-aggregate), so the join key is salted: each
+    fill gets a salt hashed from its own columns and each index row is
+    repeated for every salt.
     """
-    salt = F.pmod(F.xxhash64("PDE_ID", "fill_date", "code"), F.lit(salts)).cast("int")
-    f = fills.withColumn("_salt", salt).alias("f")
-    i = index.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).alias("i")
-    cond = in_window(i, f, months) & (F.col("i._salt") == F.col("f._salt"))
-    return i.join(f, cond, "inner").select(
+    f = skew.salt_rows(fills, ["PDE_ID", "fill_date", "code"], salts).alias("f")
+    i = skew.repeat_per_salt(index, salts).alias("i")
+    return i.join(f, in_window(i, f, months) & skew.same_salt("i", "f"), "inner").select(
         F.col("i.patient_id").alias("patient_id"), "i.index_date", "f.PDE_ID", "f.fill_date", "f.code"
     )
 

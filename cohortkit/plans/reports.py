@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortkit import presets
 from cohortkit.functions import age_days365, age_years, parse_ymd
 from cohortkit.functions.codes import any_slot_startswith
-from cohortkit.operators import demographics, diagnoses, exposure
+from cohortkit.operators import demographics, diagnoses, exposure, skew
 from cohortkit.operators.diagnoses import union_all
 from cohortkit.params import StudyParams
 from cohortkit.sources import ClaimInputs, load_inputs
@@ -143,8 +143,9 @@ def index_claim_details(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> D
     The distinct diagnosis events, a small filtered part of the claims, are
     checkpointed to the shared checkpoint folder so that both the per-patient
     minimum and the join back read them without rescanning the claim tables.
-    The join is on (patient_id, date) rather than patient alone, so a very
-    active patient's events spread over many join keys.
+    The join is on (patient_id, date) and a salt hashed from each event, so
+    even one patient-day holding a large share of the events spreads over
+    many tasks.
     """
     sources = inputs.claims(params.all_carrier_slots)
     events = (
@@ -158,8 +159,13 @@ def index_claim_details(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> D
         .agg(F.min("event_date").alias("index_date"))
         .where(F.col("index_date").isNotNull())
     )
-    e, i = events.alias("e"), idx.alias("i")
-    cond = F.col("i.patient_id").eqNullSafe(F.col("e.patient_id")) & (F.col("i.index_date") == F.col("e.event_date"))
+    e = skew.salt_rows(events, ["source", "CLM_ID", "slot", "code"]).alias("e")
+    i = skew.repeat_per_salt(idx).alias("i")
+    cond = (
+        F.col("i.patient_id").eqNullSafe(F.col("e.patient_id"))
+        & (F.col("i.index_date") == F.col("e.event_date"))
+        & skew.same_salt("i", "e")
+    )
     return i.join(e, cond, "inner").select(
         F.col("i.patient_id").alias("patient_id"), "i.index_date", "e.source", "e.CLM_ID", "e.slot", "e.code"
     )
