@@ -6,6 +6,7 @@ folder so later steps read clean data instead of re-validating raw claims.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,13 @@ from cohortkit.sources import ClaimInputs, load_inputs
 DEFAULT = StudyParams()
 
 
+def write_side_by_side(writes) -> None:
+    """Run independent Spark writes as concurrent jobs (each write is a callable)."""
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 def write_quarantine(inputs: ClaimInputs, out_dir: str) -> tuple[dict[str, str], str]:
     """Split each claim table into clean rows and quarantined rows in one pass.
 
@@ -27,17 +35,15 @@ def write_quarantine(inputs: ClaimInputs, out_dir: str) -> tuple[dict[str, str],
     (status=quarantine) adds the reason. Returns the clean table paths per
     source and the quarantine folder.
     """
-    clean = {}
+    clean, writes = {}, []
     for s in inputs.claims():
         path = f"{out_dir}/{s.name}"
-        (
-            quality.with_quarantine_reason(s)
-            .withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-            .write.mode("overwrite")
-            .partitionBy("status")
-            .parquet(path)
+        split = quality.with_quarantine_reason(s).withColumn(
+            "status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
         )
+        writes.append(lambda df=split, p=path: df.write.mode("overwrite").partitionBy("status").parquet(p))
         clean[s.name] = f"{path}/status=clean"
+    write_side_by_side(writes)
     return clean, out_dir
 
 
@@ -64,12 +70,14 @@ SUMMARY = ["source", "CLM_ID", "SEGMENT", "DESYNPUF_ID", "CLM_FROM_DT", "first_l
 def claims_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one row per claim segment (first arrival, all columns); return the summary columns."""
     out = new_run_dir(spark, "claims_dedup")
-    frames = []
-    for s in load_inputs(spark, data_dir).claims():
-        path = f"{out}/{s.name}"
-        quality.first_arrivals(s).write.mode("overwrite").parquet(path)
-        frames.append(spark.read.parquet(path).select(*SUMMARY))
-    return reduce(DataFrame.unionByName, frames)
+    sources = load_inputs(spark, data_dir).claims()
+    write_side_by_side(
+        [
+            lambda s=s: quality.first_arrivals(s).write.mode("overwrite").parquet(f"{out}/{s.name}")
+            for s in sources
+        ]
+    )
+    return reduce(DataFrame.unionByName, [spark.read.parquet(f"{out}/{s.name}").select(*SUMMARY) for s in sources])
 
 
 def code_list_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
