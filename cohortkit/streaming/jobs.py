@@ -3,6 +3,7 @@
 Each job takes the landing folder and an output folder, runs until every file
 present has been processed (availableNow), and returns its result table. The
 same call on the same output folder after a stop resumes from the checkpoint.
+files_per_batch sets how many new files of each feed one micro-batch takes.
 """
 
 from __future__ import annotations
@@ -49,33 +50,33 @@ def append_to_files(df: DataFrame, sink: str, checkpoint: str, name: str) -> Str
 
 
 def stream_diagnosis_events(
-    spark: SparkSession, landing: str, out: str, params: StudyParams = DEFAULT
+    spark: SparkSession, landing: str, out: str, params: StudyParams = DEFAULT, files_per_batch: int = 1
 ) -> DataFrame:
     """Diagnosis events appended as claim rows arrive."""
-    sources = claim_feeds(spark, landing, all_carrier_slots=params.all_carrier_slots)
+    sources = claim_feeds(spark, landing, files_per_batch, params.all_carrier_slots)
     events = diagnoses.diagnosis_events(sources, params.code_prefix, params.study_year)
     append_to_files(events, f"{out}/events", f"{out}/_checkpoint", "diagnosis_events")
     return spark.read.schema(events.schema).parquet(f"{out}/events")
 
 
 def stream_drug_fills(
-    spark: SparkSession, landing: str, data_dir: str, out: str, params: StudyParams = DEFAULT
+    spark: SparkSession, landing: str, data_dir: str, out: str, params: StudyParams = DEFAULT, files_per_batch: int = 1
 ) -> DataFrame:
     """Study-drug fills appended as prescription rows arrive; the code list is static."""
     codes = exposure.code_list(read_table(spark, data_dir, "ndc_lists"), params.drug_list)
-    fills = exposure.drug_fills(read_feed(spark, landing, "drug_events"), codes)
+    fills = exposure.drug_fills(read_feed(spark, landing, "drug_events", files_per_batch), codes)
     append_to_files(fills, f"{out}/fills", f"{out}/_checkpoint", "drug_fills")
     return spark.read.schema(fills.schema).parquet(f"{out}/fills")
 
 
-def stream_claim_quarantine(spark: SparkSession, landing: str, out: str) -> DataFrame:
+def stream_claim_quarantine(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Route each arriving claim row to the clean or the quarantine sink.
 
     Each micro-batch is written once, partitioned by status, under its batch
     id; a replayed batch overwrites its own folder with the same rows.
     """
     queries = []
-    for s in claim_feeds(spark, landing):
+    for s in claim_feeds(spark, landing, files_per_batch):
 
         def write(batch: DataFrame, batch_id: int, name=s.name, slots=s.slots) -> None:
             annotated = quality.with_quarantine_reason(ClaimSource(name, batch, slots))
@@ -117,7 +118,7 @@ FIRST_ARRIVAL_SCHEMA = T.StructType(
 )
 
 
-def stream_claims_dedup(spark: SparkSession, landing: str, out: str) -> DataFrame:
+def stream_claims_dedup(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Pass on only the first arrival of each claim segment.
 
     Within a micro-batch the earliest copy of a segment wins; a segment already
@@ -127,7 +128,7 @@ def stream_claims_dedup(spark: SparkSession, landing: str, out: str) -> DataFram
     """
     sink = f"{out}/first_arrivals"
     frames = []
-    for s in claim_feeds(spark, landing):
+    for s in claim_feeds(spark, landing, files_per_batch):
         seg = F.col("SEGMENT") if "SEGMENT" in s.df.columns else F.lit(1)
         frames.append(
             s.df.select(
@@ -163,7 +164,9 @@ def stream_claims_dedup(spark: SparkSession, landing: str, out: str) -> DataFram
 # Stateful jobs ---------------------------------------------------------------
 
 
-def stream_index_dates(spark: SparkSession, landing: str, out: str, params: StudyParams = DEFAULT) -> DataFrame:
+def stream_index_dates(
+    spark: SparkSession, landing: str, out: str, params: StudyParams = DEFAULT, files_per_batch: int = 1
+) -> DataFrame:
     """Per-patient index dates kept current while claims stream in.
 
     Spark's state store keeps each patient's running minimum; every micro-batch
@@ -172,7 +175,7 @@ def stream_index_dates(spark: SparkSession, landing: str, out: str, params: Stud
     the stored date and a replayed batch rewrites the same version.
     """
     store = SnapshotTable(spark, f"{out}/index_dates", INDEX_SCHEMA)
-    sources = claim_feeds(spark, landing, all_carrier_slots=params.all_carrier_slots)
+    sources = claim_feeds(spark, landing, files_per_batch, params.all_carrier_slots)
     running = (
         diagnoses.qualifying_claims(sources, params.code_prefix, params.study_year)
         .groupBy("patient_id")
@@ -202,7 +205,7 @@ REPORT_SCHEMA = T.StructType(
 
 
 def stream_attrition(
-    spark: SparkSession, landing: str, data_dir: str, out: str, params: StudyParams = DEFAULT
+    spark: SparkSession, landing: str, data_dir: str, out: str, params: StudyParams = DEFAULT, files_per_batch: int = 1
 ) -> DataFrame:
     """The attrition report maintained while claims and fills stream in.
 
@@ -217,11 +220,11 @@ def stream_attrition(
     codes = exposure.code_list(read_table(spark, data_dir, "ndc_lists"), params.drug_list)
     births = demographics.birth_dates(read_table(spark, data_dir, "beneficiary_summary"), params.person_rule)
 
-    sources = claim_feeds(spark, landing, all_carrier_slots=params.all_carrier_slots)
+    sources = claim_feeds(spark, landing, files_per_batch, params.all_carrier_slots)
     claims = diagnoses.qualifying_claims(sources, params.code_prefix, params.study_year).select(
         "patient_id", F.lit("claim").alias("kind"), F.col("event_date").alias("day")
     )
-    fills = exposure.drug_fills(read_feed(spark, landing, "drug_events"), codes).select(
+    fills = exposure.drug_fills(read_feed(spark, landing, "drug_events", files_per_batch), codes).select(
         "patient_id", F.lit("fill").alias("kind"), F.col("fill_date").alias("day")
     )
 
@@ -252,7 +255,12 @@ def stream_attrition(
 
 
 def stream_daily_diagnoses(
-    spark: SparkSession, landing: str, out: str, lateness: str = "30 days", params: StudyParams = DEFAULT
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    lateness: str = "30 days",
+    params: StudyParams = DEFAULT,
+    files_per_batch: int = 1,
 ) -> DataFrame:
     """Daily counts of diagnosis events by claim date, closed after a lateness allowance.
 
@@ -262,7 +270,7 @@ def stream_daily_diagnoses(
     claim date does not parse. Spark judges lateness against the watermark as
     of the previous micro-batch.
     """
-    sources = claim_feeds(spark, landing, all_carrier_slots=params.all_carrier_slots)
+    sources = claim_feeds(spark, landing, files_per_batch, params.all_carrier_slots)
     events = diagnoses.diagnosis_events(sources, params.code_prefix, params.study_year)
     daily = (
         events.where(F.col("event_date").isNotNull())
