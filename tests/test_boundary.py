@@ -58,3 +58,15 @@ def test_index_date_ignores_other_years(inputs):
     idx = {r.patient_id: r.index_date for r in diagnoses.index_dates(inputs.claims(), "250", 2009).collect()}
     assert str(idx["P12"]) == "2009-02-01"
     assert "P10" not in idx and "P11" not in idx and "P09" not in idx
+
+
+def test_empty_groups_still_get_three_zero_rows(inputs):
+    by_year = funnel.funnel_by_study_year(inputs, years=(2009, 2015))
+    rows = sorted((r.study_year, r.step, r.patients) for r in by_year.collect())
+    assert rows == [(2009, 1, 12), (2009, 2, 7), (2009, 3, 3), (2015, 1, 0), (2015, 2, 0), (2015, 3, 0)]
+    by_list = funnel.attrition_by_drug_list(inputs).collect()
+    assert sorted((r.list_name, r.step, r.patients) for r in by_list) == [
+        ("lovastatin", 1, 12),
+        ("lovastatin", 2, 7),
+        ("lovastatin", 3, 3),
+    ]
