@@ -33,13 +33,12 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def append_to_files(df: DataFrame, sink: str, checkpoint: str, name: str) -> StreamingQuery:
+def append_to_files(df: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Run df into a Parquet file sink (exactly once) until the input is drained."""
     return finish(
         df.writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
-        .queryName(name)
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
@@ -55,7 +54,7 @@ def stream_diagnosis_events(
     """Diagnosis events appended as claim rows arrive."""
     sources = claim_feeds(spark, landing, files_per_batch, params.all_carrier_slots)
     events = diagnoses.diagnosis_events(sources, params.code_prefix, params.study_year)
-    append_to_files(events, f"{out}/events", f"{out}/_checkpoint", "diagnosis_events")
+    append_to_files(events, f"{out}/events", f"{out}/_checkpoint")
     return spark.read.schema(events.schema).parquet(f"{out}/events")
 
 
@@ -65,7 +64,7 @@ def stream_drug_fills(
     """Study-drug fills appended as prescription rows arrive; the code list is static."""
     codes = exposure.code_list(read_table(spark, data_dir, "ndc_lists"), params.drug_list)
     fills = exposure.drug_fills(read_feed(spark, landing, "drug_events", files_per_batch), codes)
-    append_to_files(fills, f"{out}/fills", f"{out}/_checkpoint", "drug_fills")
+    append_to_files(fills, f"{out}/fills", f"{out}/_checkpoint")
     return spark.read.schema(fills.schema).parquet(f"{out}/fills")
 
 
@@ -280,5 +279,5 @@ def stream_daily_diagnoses(
         .agg(F.count(F.lit(1)).alias("events"))
         .select(F.to_date(F.col("window.start")).alias("claim_date"), "events")
     )
-    append_to_files(daily, f"{out}/daily", f"{out}/_checkpoint", "daily_diagnoses")
+    append_to_files(daily, f"{out}/daily", f"{out}/_checkpoint")
     return spark.read.schema(daily.schema).parquet(f"{out}/daily")
