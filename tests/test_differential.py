@@ -73,12 +73,19 @@ def brute_force(claims, fills, persons, params):
                 exposed.add(pid)
     aged = set()
     for pid in exposed:
-        for ppid, _, birth in persons:
+        rows = [(year, birth) for ppid, year, birth in persons if ppid == pid]
+        if params.person_rule == "latest" and rows:
+            rows = [max(rows, key=lambda r: r[0])]
+        for _, birth in rows:
             b = parse(birth)
-            if ppid == pid and b is not None:
+            if b is None:
+                continue
+            if params.age_rule == "calendar":
                 age = (int(first[pid].strftime("%Y%m%d")) - int(b.strftime("%Y%m%d"))) // 10000
-                if age >= params.min_age:
-                    aged.add(pid)
+            else:
+                age = (first[pid] - b).days / 365
+            if age >= params.min_age:
+                aged.add(pid)
     return [len(first), len(exposed), len(aged)]
 
 
@@ -104,15 +111,17 @@ def to_inputs(spark, claims, fills, persons):
     )
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     st.lists(claim, min_size=1, max_size=40),
     st.lists(fill, max_size=30),
-    st.lists(person, max_size=12),
+    st.lists(person, max_size=12, unique_by=lambda p: (p[0], p[1])),
     st.booleans(),
+    st.sampled_from(["calendar", "days365"]),
+    st.sampled_from(["any", "latest"]),
 )
-def test_funnel_matches_brute_force(spark, claims, fills, persons, all_slots):
-    params = StudyParams(all_carrier_slots=all_slots)
+def test_funnel_matches_brute_force(spark, claims, fills, persons, all_slots, age_rule, person_rule):
+    params = StudyParams(all_carrier_slots=all_slots, age_rule=age_rule, person_rule=person_rule)
     inputs = to_inputs(spark, claims, fills, persons)
     got = [r.patients for r in funnel.attrition_funnel(inputs, params).orderBy("step").collect()]
     assert got == brute_force(claims, fills, persons, params)
