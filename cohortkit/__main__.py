@@ -3,6 +3,7 @@
     python -m cohortkit attrition_funnel /data/claims
     python -m cohortkit cohort_patient_flags /data/claims --out /data/out/flags
     python -m cohortkit --list
+    python -m cohortkit attrition_by_drug_list /data/claims --explain
 
 Results are shown (up to --show rows) or, with --out, written as Parquet.
 """
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=50, help="rows to show (default 50)")
     parser.add_argument("--master", help="Spark master, e.g. local[*]; default: from the environment")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -50,7 +52,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master)
     result = registry[args.job](spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
