@@ -120,10 +120,12 @@ FIRST_ARRIVAL_SCHEMA = T.StructType(
 def stream_claims_dedup(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Pass on only the first arrival of each claim segment.
 
-    Within a micro-batch the earliest copy of a segment wins; a segment already
-    written by an earlier batch is dropped by an anti-join against the sink,
-    restricted to earlier batch ids so that a replayed batch sees exactly what
-    it saw the first time.
+    Spark's state store keeps, per segment, its earliest copy and the first
+    and latest micro-batch times that touched it (current_timestamp() is fixed
+    per micro-batch and restored on replay). In update mode each micro-batch
+    emits the segments it touched; those first touched by this very batch are
+    the new ones, and only they are written, under the batch id. No batch
+    reads the sink, so the cost of a batch follows its own size.
     """
     sink = f"{out}/first_arrivals"
     frames = []
@@ -140,19 +142,22 @@ def stream_claims_dedup(spark: SparkSession, landing: str, out: str, files_per_b
             )
         )
     keys = ["source", "CLM_ID", "SEGMENT"]
+    stamped = union_all(frames).withColumn("_batch_time", F.current_timestamp())
+    segments = stamped.groupBy(*keys).agg(
+        quality.earliest_copy("LOAD_TS", ["DESYNPUF_ID", "CLM_FROM_DT"]).alias("f"),
+        F.min("_batch_time").alias("_first_seen"),
+        F.max("_batch_time").alias("_last_seen"),
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.groupBy(*keys).agg(
-            quality.earliest_copy("LOAD_TS", ["DESYNPUF_ID", "CLM_FROM_DT"]).alias("f")
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(
+            *keys, "f.DESYNPUF_ID", "f.CLM_FROM_DT", F.col("f.LOAD_TS").alias("first_load_ts")
         )
-        firsts = firsts.select(*keys, "f.DESYNPUF_ID", "f.CLM_FROM_DT", F.col("f.LOAD_TS").alias("first_load_ts"))
-        if batch_id > 0:
-            seen = spark.read.schema(FIRST_ARRIVAL_SCHEMA).parquet(sink).where(F.col("batch_id") < batch_id)
-            firsts = firsts.join(seen.select(*keys), keys, "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        new.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     finish(
-        union_all(frames).writeStream.foreachBatch(write)
+        segments.writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
