@@ -3,6 +3,8 @@
 Each merge writes version N from version N-1 under root/version=N. Writing a
 version again replaces it, so re-running a batch after a failure is safe, and
 every version is a written table that cuts the lineage of the merges before it.
+Once version N is written, versions before N-1 that this table wrote in the
+same run are deleted: a replay of batch N+1 needs only version N.
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ from pyspark.sql import types as T
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keep_old: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keep_old = keep_old
+        self._written: list[int] = []
 
     def path(self, version: int) -> str:
         return f"{self.root}/version={version:06d}"
@@ -48,8 +52,23 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.path(version))
+        if version not in self._written:
+            self._written.append(version)
+        if not self.keep_old:
+            self._drop_written_before(version - 1)
         return self.read(version)
 
+    def _drop_written_before(self, version: int) -> None:
+        """Delete versions below version that this table wrote in this run."""
+        old = [v for v in self._written if v < version]
+        if not old:
+            return
+        jvm = self.spark.sparkContext._jvm
+        fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for v in old:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(v)), True)
+            self._written.remove(v)
+
 
 class AppendLog:
     """A table grown by appends, one folder per version: root/version=N holds
