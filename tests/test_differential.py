@@ -111,7 +111,7 @@ def to_inputs(spark, claims, fills, persons):
     )
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     st.lists(claim, min_size=1, max_size=40),
     st.lists(fill, max_size=30),

@@ -54,7 +54,7 @@ def calendar_age(on: dt.date, born: dt.date) -> int:
 dates = st.dates(min_value=dt.date(1900, 1, 1), max_value=dt.date(2030, 12, 31))
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=1, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(dates, dates), min_size=200, max_size=200))
 def test_ages_match_python_calendar(spark, pairs):
     df = spark.createDataFrame([(a, b) for a, b in pairs], "on date, born date")
@@ -65,7 +65,7 @@ def test_ages_match_python_calendar(spark, pairs):
         assert days == (on - born).days / 365
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=1, deadline=None, derandomize=True)
 @given(st.lists(st.one_of(dates.map(lambda d: d.strftime("%Y%m%d")), st.text(max_size=10)), min_size=200, max_size=200))
 def test_parse_matches_strict_python_parse(spark, texts):
     def strict(t):
