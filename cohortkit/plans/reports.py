@@ -21,9 +21,17 @@ from cohortkit.sources import ClaimInputs, load_inputs
 DEFAULT = StudyParams()
 
 
-def _count_ids(col: str = "patient_id"):
-    """Distinct ids where a null id counts as one more."""
-    return F.count_distinct(col) + F.max(F.col(col).isNull().cast("int"))
+def rows_and_patients(df: DataFrame, keys: list[str], null_is_patient: bool = False) -> DataFrame:
+    """Per group of keys: rows (duplicates counted) and distinct patient_id values.
+
+    Two plain aggregates instead of a distinct aggregate: first rows per
+    (keys, patient), combined on the map side, then per keys the sum of those
+    counts and the number of patients. A null patient_id counts as a patient
+    only when null_is_patient is set.
+    """
+    per_patient = df.groupBy(*keys, "patient_id").agg(F.count(F.lit(1)).alias("_rows"))
+    patients = F.count(F.lit(1)) if null_is_patient else F.count("patient_id")
+    return per_patient.groupBy(*keys).agg(F.sum("_rows").alias("rows"), patients.alias("patients"))
 
 
 # Diagnosis-side reports -----------------------------------------------------
@@ -42,10 +50,13 @@ def diagnosis_source_overlap(inputs: ClaimInputs, params: StudyParams = DEFAULT)
 def diabetes_code_prevalence(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> DataFrame:
     """Per matching code text: events, distinct patients (null id counts once), first event date."""
     ev = diagnoses.diagnosis_events(inputs.claims(params.all_carrier_slots), params.code_prefix, params.study_year)
-    return ev.groupBy("code").agg(
-        F.count(F.lit(1)).alias("events"),
-        _count_ids().alias("patients"),
-        F.min("event_date").alias("first_event_date"),
+    per_patient = ev.groupBy("code", "patient_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("event_date").alias("_first")
+    )
+    return per_patient.groupBy("code").agg(
+        F.sum("_rows").alias("events"),
+        F.count(F.lit(1)).alias("patients"),
+        F.min("_first").alias("first_event_date"),
     )
 
 
@@ -72,9 +83,8 @@ def claim_categories(inputs: ClaimInputs) -> DataFrame:
 
 def diagnosis_category_prevalence(inputs: ClaimInputs) -> DataFrame:
     """Claim rows and distinct non-null patients per (claim_year, three-character category)."""
-    return claim_categories(inputs).groupBy("claim_year", "category").agg(
-        F.count(F.lit(1)).alias("claims"), F.count_distinct("patient_id").alias("patients")
-    )
+    counts = rows_and_patients(claim_categories(inputs), ["claim_year", "category"])
+    return counts.select("claim_year", "category", F.col("rows").alias("claims"), "patients")
 
 
 def slot_catalog(spark: SparkSession) -> DataFrame:
@@ -91,9 +101,7 @@ def slot_catalog(spark: SparkSession) -> DataFrame:
 def slot_match_counts(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> DataFrame:
     """Per (source, slot) over all 43 slots: read flag, matching claim rows and distinct patients."""
     ev = diagnoses.diagnosis_events(inputs.claims(all_carrier_slots=True), params.code_prefix, params.study_year)
-    counts = ev.groupBy("source", "slot").agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("patient_id").alias("patients")
-    )
+    counts = rows_and_patients(ev, ["source", "slot"]).withColumnRenamed("rows", "events")
     return (
         slot_catalog(inputs.ndc.sparkSession)
         .join(counts, ["source", "slot"], "left")
