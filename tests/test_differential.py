@@ -125,3 +125,50 @@ def test_funnel_matches_brute_force(spark, claims, fills, persons, all_slots, ag
     inputs = to_inputs(spark, claims, fills, persons)
     got = [r.patients for r in funnel.attrition_funnel(inputs, params).orderBy("step").collect()]
     assert got == brute_force(claims, fills, persons, params)
+
+
+ARRIVALS = ["2009-06-15 00:00:00", "2009-12-31 23:59:59", "2010-01-05 00:00:00", "2010-02-20 00:00:00", "2010-03-31 12:00:00"]
+
+
+@settings(max_examples=3, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(claim, st.sampled_from(ARRIVALS)), min_size=1, max_size=25),
+    st.lists(st.tuples(fill, st.sampled_from(ARRIVALS)), max_size=15),
+    st.lists(person, max_size=8, unique_by=lambda p: (p[0], p[1])),
+)
+def test_upsert_matches_one_shot(spark, arrived_claims, arrived_fills, persons):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from cohortkit.plans import incremental
+    from cohortkit.session import shared_dir
+
+    claims = [c for c, _ in arrived_claims]
+    fills = [f for f, _ in arrived_fills]
+    base = to_inputs(spark, claims, fills, persons)
+    claim_ts = F.element_at(F.array(*[F.lit(t) for _, t in arrived_claims]), F.col("CLM_ID").cast("int") + 1)
+    fill_ts = F.element_at(F.array(*[F.lit(t) for _, t in arrived_fills] or [F.lit(ARRIVALS[0])]), F.col("PDE_ID").cast("int") + 1)
+
+    def stamp(df, ts):
+        return df.withColumn("LOAD_TS", ts.cast("timestamp_ntz"))
+
+    drugs = spark.createDataFrame(
+        [(p, i, d, c) for i, (p, d, c) in enumerate(fills)], "DESYNPUF_ID string, PDE_ID long, SRVC_DT string, PROD_SRVC_ID string"
+    )
+    inputs = ClaimInputs(
+        inpatient=stamp(base.inpatient, claim_ts),
+        outpatient=stamp(base.outpatient, claim_ts),
+        carrier=stamp(base.carrier, claim_ts),
+        drugs=stamp(drugs, fill_ts),
+        persons=base.persons,
+        ndc=base.ndc,
+    )
+    batches = incremental.monthly_batches(dt.datetime(2010, 1, 1), dt.datetime(2010, 3, 31))
+    root = f"{shared_dir(spark)}/cohortkit-tests/{uuid.uuid4().hex}"
+    got = incremental.cohort_flags_upsert(spark, inputs, root, batches)
+
+    def rows(df):
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    assert rows(got) == rows(funnel.patient_flags(inputs))
