@@ -160,6 +160,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     return tiled.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+    """The rows of docs, with all their columns, that give no benchmark item away."""
+    key = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, coverage).select(F.col("doc_id").alias("_key"))
+    return docs.withColumn("_key", key).join(leaks, "_key", "left_anti").drop("_key")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents give away which benchmark items."""
     return find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

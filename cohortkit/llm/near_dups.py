@@ -94,7 +94,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return flat, bounds, mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
 
 
-SIGNED = "doc_id long, n_shingles long, set_id long, bands array<long>, s0 long, s1 long, s2 long, s3 long"
+SIGNED = "doc_id long, key long, n_shingles long, set_id long, bands array<long>, s0 long, s1 long, s2 long, s3 long"
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,12 +107,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
+                batch.column("key"),
                 pa.array(size),
                 pa.array(signed(ids)),
                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), hashes),
                 *(pa.array(np.ascontiguousarray(bits[:, k])) for k in range(4)),
             ],
-            ["doc_id", "n_shingles", "set_id", "bands", "s0", "s1", "s2", "s3"],
+            ["doc_id", "key", "n_shingles", "set_id", "bands", "s0", "s1", "s2", "s3"],
         )
 
 
@@ -148,6 +149,16 @@ def _alike(x: str, y: str) -> Column:
     return (_differ(x, y) * 200 <= (100 - SKETCH_PERCENT) * SLOTS) & (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT)
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, key (a hash of id and text), n_shingles, component and its smallest doc_id; the last two null for empty sets."""
+    scratch = Scratch(docs.sparkSession, "near_dups")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
+    rows = scratch.write(docs.mapInArrow(_sign, SIGNED), "signed")
+    named = link_sets(docs, rows, scratch)
+    set_id = F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")
+    return rows.select("doc_id", "key", "n_shingles", set_id).join(named, "set_id", "left").drop("set_id")
+
+
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of docs (doc_id, text).
 
@@ -157,20 +168,33 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     but its group is named by the smallest doc_id that isn't null. Other columns
     are ignored.
     """
-    scratch = Scratch(docs.sparkSession, "near_dups")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = scratch.write(docs.mapInArrow(_sign, SIGNED), "signed")
-    named = link_sets(docs, rows, scratch)
-    return (
-        rows.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
-        .join(named, "set_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+    rows = _grouped(docs).select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: that with the smallest doc_id.
+
+    Texts without words are no duplicates of each other and stay.
+    """
+    scratch = Scratch(docs.sparkSession, "unique")
+    rows = _grouped(docs).where("component IS NOT NULL").groupBy("component", "doc_id", "key").agg(F.count("*").alias("n"))
+    rows = scratch.write(rows, "groups")
+    first = rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    rows = rows.join(first.select("component", "first.key"), ["component", "key"], "left_semi").select("key", "n", F.lit(True).alias("stays")).union(
+        rows.join(first.select("component", "first.key"), ["component", "key"], "left_anti").select("key", "n", F.lit(False))
     )
+    # Most texts are alone in their group, so only the others are looked up.
+    marked = docs.withColumn("_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    gone = rows.where("NOT stays").select(F.col("key").alias("_key"))
+    repeated = rows.where("stays AND n > 1").select(F.col("key").alias("_key"))
+    marked = marked.join(gone, "_key", "left_anti")
+    once = marked.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return marked.join(repeated, "_key", "left_anti").union(once).drop("_key")
 
 
 def link_sets(docs: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """set_id and component_id of every set that occurs more than once or is linked."""
+    """set_id, component and its smallest doc_id, for every set that isn't empty."""
     full = rows.where("n_shingles > 0")
     members = full.select(F.explode("bands").alias("bucket"), "set_id").distinct()
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
@@ -201,7 +225,7 @@ def link_sets(docs: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
     named = full.select("doc_id", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.groupBy("set_id", F.coalesce("component", "set_id").alias("component")).agg(F.min("doc_id").alias("least"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    return named.join(least, "component").select("set_id", "component_id")
+    return named.join(least, "component").select("set_id", "component", "component_id")
 
 
 def _with_pivots(apart: DataFrame, classes: DataFrame, turn: int) -> DataFrame:

@@ -145,7 +145,10 @@ def scan(docs: DataFrame, ratios: list[float]) -> DataFrame:
 
 
 def redact(docs: DataFrame, ratios: list[float]) -> DataFrame:
-    """docs with every secret in text replaced by MARK; overlapping ones by a single one. Clean texts stay as they are."""
+    """docs with every secret in text replaced by MARK; overlapping ones by a single one.
+
+    Clean texts stay as they are. A column n_chars follows the changed texts.
+    """
     start = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
 
     def step(state: Column, s: Column) -> Column:
@@ -155,7 +158,11 @@ def redact(docs: DataFrame, ratios: list[float]) -> DataFrame:
 
     found = with_spans(docs, ratios).withColumn("_cut", F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step)))
     rest = F.expr("substring(text, _cut.end + 1)")
-    return found.withColumn("text", F.when(F.size("secrets") > 0, F.concat("_cut.out", rest)).otherwise(F.col("text"))).select(docs.columns)
+    found = found.withColumn("text", F.when(F.size("secrets") > 0, F.concat("_cut.out", rest)).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        found = found.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return found.select(docs.columns)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -220,23 +221,35 @@ def _column(encoder: Callable[[PieceCodec, str], list], model: bytes, names: lis
 
 
 def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """doc_id, ids (array of int) and decoded text of every row of docs (doc_id, text).
+    """doc_id, ids (array of int) and restored (whether they decode to the text) of every row of docs (doc_id, text).
 
-    Equal to the library's encode() without begin and end ids, and its decode()
-    of them. Null counts as empty: no ids, empty text. Repeated rows and null
-    doc_ids each return a row; other columns are ignored.
+    Equal to the library's encode() without begin and end ids. Null counts as
+    empty and has no ids. Repeated rows and null doc_ids each return a row; other
+    columns are ignored.
     """
 
     def both(own: PieceCodec, text: str) -> list:
-        ids = own.encode(text)
-        return [ids, own.decode(ids)]
+        _, ids, decoded = own.id_text(text)
+        return [np.fromstring(ids, np.int32, sep=","), decoded == text]
 
-    run = _column(both, model, ["ids", "decoded"], [pa.list_(pa.int32()), pa.string()])
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+    run = _column(both, model, ["ids", "restored"], [pa.list_(pa.int32()), pa.bool_()])
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>, restored boolean")
+
+
+def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
+    """doc_id and text of every row of encoded (doc_id, ids), equal to the library's decode(). Null ids give an empty text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(model)
+        for batch in batches:
+            texts = [own.decode(ids or []) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return encoded.select(F.col("doc_id").cast("long").alias("doc_id"), "ids").mapInArrow(run, "doc_id long, text string")
 
 
 def encode_digests(docs: DataFrame, model: bytes) -> DataFrame:
-    """Like encode_texts, but returns n_tokens and the SHA-256 of the comma-joined ids and of the decoded text."""
+    """doc_id, n_tokens and the SHA-256 of the comma-joined ids and of the decoded text, for rows as in encode_texts."""
 
     def digest(own: PieceCodec, text: str) -> list:
         n, ids, decoded = own.id_text(text)

@@ -229,6 +229,16 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of docs, with all their columns, that score under 0.5."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield batch.filter(pa.array(model.score(batch.column("text")) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: Column | str = "doc_id") -> Column:
     """Whether a document is in the fifth that is kept for testing. Rows without doc_id are not."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
