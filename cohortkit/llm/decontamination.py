@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.tables import read
+from cohortkit.llm.tables import Bitmap, read
 from cohortkit.llm.words import LETTERS, find_words, shingles, signed, slices
 
 SEED = 5  # words in the shortest tile
@@ -73,17 +73,14 @@ def tile(matches: Iterable[tuple[int, int]], seed: int = SEED) -> list[tuple[int
     return tiles
 
 
-def _runs(bitmap: np.ndarray | None):
+def _runs(bitmap: Bitmap | None):
     """Rows of RUNS for the runs of SEED words, or only those whose hash is in the bitmap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = find_words(batch.column("text"), LETTERS)
             found = shingles(words, SEED, short=False)
-            keep = np.arange(len(found.hash))
-            if bitmap is not None:
-                bit = found.hash % np.uint64(FILTER_BITS)
-                keep = np.flatnonzero(bitmap[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+            keep = np.arange(len(found.hash)) if bitmap is None else np.flatnonzero(bitmap.may_have(found.hash))
             text = found.text[keep]
             # Tells apart different texts under one id.
             sums = np.concatenate([[np.uint64(0)], np.cumsum(found.hash, dtype=np.uint64)])
@@ -103,15 +100,6 @@ def _runs(bitmap: np.ndarray | None):
     return run
 
 
-def _bitmap(seeds: DataFrame) -> np.ndarray:
-    """Bit seed modulo FILTER_BITS is set for each seed; the driver gets FILTER_BITS bits at most."""
-    bits = seeds.select(F.pmod("seed", F.lit(FILTER_BITS)).alias("bit"))
-    parts = bits.groupBy(F.expr("bit DIV 32").alias("part")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 32)))").alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS // 32, np.uint32)
-    out[parts.part.to_numpy(np.int64)] = parts.bits.to_numpy(np.int64).astype(np.uint32)
-    return out.view(np.uint8)
-
-
 TILED = "doc_id long, item_id long, item_words long, matched_words long, longest_tile long, tiles array<struct<doc_word:long,item_word:long,words:long>>"
 
 
@@ -149,7 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     items = items.select(
         F.col("id").alias("item_id"), F.col("n_words").alias("item_words"), F.col("text_id").alias("item_text"), F.col("at").alias("item_at"), "seed"
     ).distinct()
-    runs = docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(_runs(_bitmap(items)), RUNS)
+    runs = docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(_runs(Bitmap(items, "seed", FILTER_BITS)), RUNS)
     pairs = runs.withColumnRenamed("id", "doc_id").join(items, "seed")
     pairs = pairs.groupBy("doc_id", "text_id", "item_id", "item_text", "item_words").agg(F.collect_set(F.struct("at", "item_at")).alias("matches"))
     # A tile of SEED words shows one run, longer ones show more, so fewer runs can't reach the coverage.

@@ -24,6 +24,7 @@ chance of about 1 in 9,000, and fewer above it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +32,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.components import components
-from cohortkit.llm.tables import Scratch, read
+from cohortkit.llm.tables import Bitmap, Scratch, read
 from cohortkit.llm.words import find_words, mix, shingles, signed, slices
 
 SHINGLE = 5
 PERCENT = 75
 SLOTS = 251  # a prime below 256, so that a rank fits in one byte
 BANDS, ROWS = 24, 4
-# Signature bits: each slot gives one, and two sets agree on (1 + similarity) / 2
-# of them. Pairs at 75 % fall below 60 % by chance in about 1 of 8,000 cases.
-SKETCH_PERCENT = 60
+# Sketches keep four bits of each slot. At a similarity of 75 % they show less
+# than 65 % by chance in about 1 of 10,000 cases.
+SKETCH = 16  # 64-bit values
+SKETCH_PERCENT = 65
+FILTER_BITS = 1 << 26  # eight megabytes
 PIVOT_ROUNDS = 2
 UNSET = np.uint64(2**64 - 1)
 
@@ -77,10 +80,10 @@ def bands(signature: np.ndarray) -> np.ndarray:
 
 
 def sketch(signature: np.ndarray) -> np.ndarray:
-    """One bit of each slot, packed into four 64-bit values."""
-    bits = np.zeros((len(signature), 256), np.uint8)
-    bits[:, : signature.shape[1]] = mix(signature) & np.uint64(1)
-    return np.packbits(bits, axis=1).view(np.uint64)
+    """Four bits of each slot, packed into SKETCH 64-bit values."""
+    bits = np.zeros((len(signature), 2 * 8 * SKETCH), np.uint8)
+    bits[:, : signature.shape[1]] = mix(signature) & np.uint64(15)
+    return (bits[:, ::2] << 4 | bits[:, 1::2]).view(np.uint64)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,7 +97,8 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return flat, bounds, mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
 
 
-SIGNED = "doc_id long, key long, n_shingles long, set_id long, bands array<long>, s0 long, s1 long, s2 long, s3 long"
+SKETCHES = [f"s{k}" for k in range(SKETCH)]
+SIGNED = "doc_id long, key long, n_shingles long, set_id long, bands array<long>, " + ", ".join(f"{s} long" for s in SKETCHES)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,17 +115,23 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(size),
                 pa.array(signed(ids)),
                 pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), hashes),
-                *(pa.array(np.ascontiguousarray(bits[:, k])) for k in range(4)),
+                *(pa.array(np.ascontiguousarray(bits[:, k])) for k in range(SKETCH)),
             ],
-            ["doc_id", "key", "n_shingles", "set_id", "bands", "s0", "s1", "s2", "s3"],
+            ["doc_id", "key", "n_shingles", "set_id", "bands", *SKETCHES],
         )
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        flat, bounds, ids = shingle_sets(batch.column("text"))
-        raw = [flat[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(signed(ids)), pa.array(raw, pa.binary())], ["set_id", "shingles"])
+def _sets(needed: Bitmap):
+    """set_id and shingles, as bytes, of the texts whose set may be needed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            flat, bounds, ids = shingle_sets(batch.column("text"))
+            keep = np.flatnonzero(needed.may_have(ids))
+            raw = [flat[bounds[k] : bounds[k + 1]].tobytes() for k in keep]
+            yield pa.RecordBatch.from_arrays([pa.array(signed(ids[keep])), pa.array(raw, pa.binary())], ["set_id", "shingles"])
+
+    return run
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,14 +149,19 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _differ(x: str, y: str) -> Column:
     """On how many slots the sketches of two aliased classes differ."""
-    bits = [F.bit_count(F.col(f"{x}.s{k}").bitwiseXOR(F.col(f"{y}.s{k}"))) for k in range(4)]
-    return bits[0] + bits[1] + bits[2] + bits[3]
+    slots = []
+    for s in SKETCHES:
+        bits = F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        slots.append(F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111))))
+    return reduce(Column.__add__, slots)
 
 
 def _alike(x: str, y: str) -> Column:
-    """Whether sizes and sketches of two aliased classes allow a link."""
+    """Whether sizes and sketches of two aliased classes allow a link. One slot in 16 agrees by chance."""
     n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    return (_differ(x, y) * 200 <= (100 - SKETCH_PERCENT) * SLOTS) & (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT)
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT) & (_differ(x, y) * 1600 <= (100 - SKETCH_PERCENT) * 15 * SLOTS)
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
@@ -200,12 +215,10 @@ def link_sets(docs: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = scratch.write(members.join(shared, "bucket"), "buckets")
     classes = full.join(members.select("set_id").distinct(), "set_id", "left_semi")
-    classes = classes.groupBy("set_id", "n_shingles", "s0", "s1", "s2", "s3").agg(F.min("doc_id").alias("doc_id"))
-    classes = scratch.write(classes, "classes")
-    needed = docs.join(classes.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_sets, "set_id long, shingles binary")
-    unnamed = docs.where("doc_id IS NULL").mapInArrow(_sets, "set_id long, shingles binary")
-    sets = needed.union(unnamed).join(classes.select("set_id"), "set_id", "left_semi")
-    sets = scratch.write(sets.dropDuplicates(["set_id"]), "sets")
+    classes = scratch.write(classes.select("set_id", "n_shingles", *SKETCHES).distinct(), "classes")
+    # Sets are made anew from the texts, which costs less than moving either.
+    sets = docs.select("text").mapInArrow(_sets(Bitmap(classes, "set_id", FILTER_BITS)), "set_id long, shingles binary")
+    sets = scratch.write(sets.join(classes.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -254,7 +267,7 @@ def _still_apart(apart: DataFrame, classes: DataFrame) -> DataFrame:
     """
     sizes = apart.groupBy("bucket", "group").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("m")).select("bucket", F.col("m.group").alias("largest"))
-    rows = apart.join(classes, "set_id").select("bucket", "group", "set_id", "n_shingles", "s0", "s1", "s2", "s3")
+    rows = apart.join(classes, "set_id").select("bucket", "group", "set_id", "n_shingles", *SKETCHES)
     few = rows.join(largest, "bucket").where("group != largest")
     pairs = few.alias("x").join(
         rows.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") != F.col("y.group")) & _alike("x", "y")
