@@ -43,7 +43,7 @@ LONGEST = 48  # bytes of a piece
 DISCOUNT = 0.75  # taken from each seen word's count for words spelt from pieces
 FLOOR = 0.1  # added to each piece's count
 _BASE = 0x9E3779B97F4A7C15 | 1
-_TABLE = 21  # bits of the piece table's index
+_TABLE = 20  # bits of a piece table's index
 
 
 class Lattice:
@@ -52,24 +52,45 @@ class Lattice:
     def __init__(self, pieces: list[bytes], end: float, log_p: np.ndarray):
         """pieces: with a space for the start of a word; end: log probability of the end mark; log_p: of each piece."""
         self.pieces, self.end, self.log_p = pieces, end, log_p
-        self.longest = max(map(len, pieces))
-        keys = np.array([self._key(np.frombuffer(p, np.uint8)[None, :])[0, -1] for p in pieces], np.uint64)
-        keys = mix(keys + np.array([len(p) for p in pieces], np.uint64))
-        # Two places for each key; the few that find both taken go to a sorted list.
-        self.keys, self.ids = np.zeros(2 << _TABLE, np.uint64), np.full(2 << _TABLE, -1, np.int32)
+        self._index()
+
+    def __getstate__(self) -> tuple:
+        return self.pieces, self.end, self.log_p
+
+    def __setstate__(self, state: tuple) -> None:
+        """Tasks get the pieces only and build the table, which is much larger, anew."""
+        self.pieces, self.end, self.log_p = state
+        self._index()
+
+    def _index(self) -> None:
+        size = np.array([len(p) for p in self.pieces])
+        self.longest = int(size.max())
+        rows = np.frombuffer(b"".join([p.ljust(self.longest) for p in self.pieces]), np.uint8).reshape(len(size), -1)
+        keys = mix(self._key(rows)[np.arange(len(size)), size - 1] + size.astype(np.uint64))
+        # A table of keys and piece numbers; keys that find their place taken go to a further one.
+        self.tables: list[tuple[np.ndarray, np.ndarray]] = []
         rest = np.arange(len(keys))
-        for k in range(2):
-            at = self._place(keys[rest], k)
+        while len(rest):
+            if len(self.tables) == 3:
+                raise ValueError("too many pieces for the table")
+            table = np.zeros(1 << _TABLE, np.uint64), np.full(1 << _TABLE, -1, np.int32)
+            at = self._place(keys[rest], len(self.tables))
             _, first = np.unique(at, return_index=True)
-            self.keys[at[first]], self.ids[at[first]] = keys[rest[first]], rest[first]
+            table[0][at[first]], table[1][at[first]] = keys[rest[first]], rest[first]
+            self.tables.append(table)
             rest = np.delete(rest, first)
-        if len(rest):
-            raise ValueError("piece table is too small for this vocabulary")
 
     @staticmethod
     def _place(keys: np.ndarray, k: int) -> np.ndarray:
-        shift = np.uint64(64 - _TABLE - 20 * k)
-        return ((keys >> shift) & np.uint64((1 << _TABLE) - 1)).astype(np.int64) + (k << _TABLE)
+        return ((keys >> np.uint64(64 - _TABLE - 20 * k)) & np.uint64((1 << _TABLE) - 1)).astype(np.int64)
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """Number of the piece with each key, or -1."""
+        ids = np.full(len(keys), -1, np.int32)
+        for k, (known, numbers) in enumerate(self.tables):
+            at = self._place(keys, k)
+            ids = np.where(known[at] == keys, numbers[at], ids)
+        return ids
 
     @staticmethod
     def _key(rows: np.ndarray) -> np.ndarray:
@@ -83,9 +104,7 @@ class Lattice:
         inverse = powers(pow(_BASE, -1, 1 << 64), size)
         for end in range(1, size + 1):
             for start in range(max(0, end - self.longest), end):
-                key = mix((total[:, end] - total[:, start]) * inverse[start] + np.uint64(end - start))
-                at, other = self._place(key, 0), self._place(key, 1)
-                ids = np.where(self.keys[at] == key, self.ids[at], np.where(self.keys[other] == key, self.ids[other], -1))
+                ids = self._find(mix((total[:, end] - total[:, start]) * inverse[start] + np.uint64(end - start)))
                 if start + 1 == end or (ids >= 0).any():
                     yield start, end, ids
 
