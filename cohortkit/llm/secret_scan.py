@@ -28,6 +28,7 @@ KINDS = {
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 LEAST_RATIO = 15.0  # nats by which a string must be likelier random than an identifier
+PRIOR = 5.0  # pairs that a character's overall frequency counts for
 SAMPLE_TEXTS = 5_000  # texts that the query's samples are taken from
 MARK = "[SECRET]"
 
@@ -63,13 +64,16 @@ def train_ratios(samples: DataFrame) -> list[float]:
     pairs = samples.where("text IS NOT NULL").select("is_random", codes.alias("c")).where(F.size("c") > 1)
     pairs = pairs.select("is_random", F.explode(F.arrays_zip(F.expr("slice(c, 1, size(c) - 1)").alias("a"), F.expr("slice(c, 2, size(c) - 1)").alias("b"))).alias("p"))
     counts = {(r.is_random, r.a, r.b): r["count"] for r in pairs.groupBy("is_random", "p.a", "p.b").count().collect()}
-    ratios = [0.0] * (n * n)
-    after = {(kind, a): sum(counts.get((kind, a, b), 0) for b in range(1, n + 1)) for kind in (True, False) for a in range(1, n + 1)}
-    for a in range(1, n + 1):
-        for b in range(1, n + 1):
-            random, ordinary = ((counts.get((kind, a, b), 0) + 0.5) / (after[kind, a] + 0.5 * n) for kind in (True, False))
-            ratios[(a - 1) * n + b - 1] = math.log(random / ordinary)
-    return ratios
+    signs = range(1, n + 1)
+    chance = {}
+    for kind in (True, False):
+        after = {a: sum(counts.get((kind, a, b), 0) for b in signs) for a in signs}
+        alone = {b: sum(counts.get((kind, a, b), 0) for a in signs) + 0.5 for b in signs}
+        total = sum(alone.values())
+        for a in signs:  # a pair seen seldom is about as likely as its second character alone
+            for b in signs:
+                chance[kind, a, b] = (counts.get((kind, a, b), 0) + PRIOR * alone[b] / total) / (after[a] + PRIOR)
+    return [math.log(chance[True, a, b] / chance[False, a, b]) for a in signs for b in signs]
 
 
 def random_ratio(text: Column, ratios: list[float]) -> Column:
