@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import parse_ymd, window_end
 from cohortkit.operators import skew
-from cohortkit.operators.sizing import broadcast_if_small
 
 
 def code_list(ndc: DataFrame, list_name: str) -> DataFrame:
@@ -22,18 +21,12 @@ def code_list(ndc: DataFrame, list_name: str) -> DataFrame:
     return ndc.where(F.col("list_name") == list_name).select("code").distinct()
 
 
-def drug_fills(drugs: DataFrame, codes: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def drug_fills(drugs: DataFrame, codes: DataFrame) -> DataFrame:
     """Fills whose PROD_SRVC_ID equals a listed code as exact text; duplicates kept.
 
-    Columns: PDE_ID, patient_id, fill_date, code. broadcast says whether the
-    code list is known to be small enough to copy to every executor; when
-    None, its size is checked now.
+    Columns: PDE_ID, patient_id, fill_date, code.
     """
     listed = codes.select(F.col("code").alias("_code")).distinct()
-    if broadcast is None:
-        listed = broadcast_if_small(listed)
-    elif broadcast:
-        listed = F.broadcast(listed)
     return (
         drugs.join(listed, drugs["PROD_SRVC_ID"] == listed["_code"], "left_semi")
         .select(
@@ -50,9 +43,7 @@ def list_fills(drugs: DataFrame, ndc: DataFrame) -> DataFrame:
 
     A code on two lists yields one row per list.
     """
-    lines = broadcast_if_small(
-        ndc.select("list_name", F.col("code").alias("_code")).distinct()
-    )
+    lines = ndc.select("list_name", F.col("code").alias("_code")).distinct()
     return drugs.join(lines, drugs["PROD_SRVC_ID"] == lines["_code"], "inner").select(
         "list_name",
         "PDE_ID",

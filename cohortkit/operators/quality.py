@@ -5,13 +5,17 @@ from __future__ import annotations
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import iso_text, normalized_ndc, parse_ymd
-from cohortkit.operators.sizing import broadcast_if_small
 from cohortkit.sources import ClaimSource
 
+QUARANTINED = ("source", "CLM_ID", "LOAD_TS", "DESYNPUF_ID", "CLM_FROM_DT", "reason")
+_QUARANTINE_SCHEMA = (
+    "source string, CLM_ID bigint, LOAD_TS timestamp_ntz, DESYNPUF_ID string, CLM_FROM_DT string, reason string, status string"
+)
+
 # A patient id is sixteen upper-case hexadecimal characters.
 PATIENT_ID_PATTERN = "^[0-9A-F]{16}$"
 
@@ -27,6 +31,14 @@ def quarantine_reason(patient: str = "DESYNPUF_ID", from_date: str = "CLM_FROM_D
     )
 
 
+def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """Quarantined rows of a claim table written by status; none if nothing was written."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], _QUARANTINE_SCHEMA).select(*QUARANTINED)
+    return spark.read.schema(_QUARANTINE_SCHEMA).parquet(path).where(F.col("status") == "quarantine").select(*QUARANTINED)
+
+
 def with_quarantine_reason(source: ClaimSource) -> DataFrame:
     """The claim table with source and reason columns added (reason null when good)."""
     return source.df.withColumn("source", F.lit(source.name)).withColumn("reason", quarantine_reason())
@@ -111,7 +123,7 @@ def misformatted_fills(drugs: DataFrame, codes: DataFrame) -> DataFrame:
 
     Columns: PDE_ID, DESYNPUF_ID, SRVC_DT, PROD_SRVC_ID, normalized_code.
     """
-    listed = broadcast_if_small(codes.select(F.col("code").alias("_code")).distinct())
+    listed = codes.select(F.col("code").alias("_code")).distinct()
     eleven = listed.where((F.length("_code") == 11) & F.col("_code").rlike("^[0-9]{11}$"))
     unlisted = drugs.join(listed, drugs["PROD_SRVC_ID"] == listed["_code"], "left_anti").withColumn(
         "normalized_code", normalized_ndc("PROD_SRVC_ID")

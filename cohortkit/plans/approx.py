@@ -34,7 +34,7 @@ def distinct_estimate(col: Column) -> Column:
 
 def _approx_ids(col: str = "patient_id"):
     """Estimated distinct ids, a null id counting as one."""
-    return distinct_estimate(F.col(col)) + F.max(F.col(col).isNull().cast("int"))
+    return distinct_estimate(F.col(col)) + F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0))
 
 
 def approx_attrition(inputs: ClaimInputs, params: StudyParams = DEFAULT) -> DataFrame:

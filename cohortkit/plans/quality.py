@@ -48,12 +48,7 @@ def write_quarantine(inputs: ClaimInputs, out_dir: str) -> tuple[dict[str, str],
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    frames = [
-        spark.read.parquet(f"{out_dir}/{name}")
-        .where(F.col("status") == "quarantine")
-        .select("source", "CLM_ID", "LOAD_TS", "DESYNPUF_ID", "CLM_FROM_DT", "reason")
-        for name in ("inpatient", "outpatient", "carrier")
-    ]
+    frames = [quality.read_quarantined(spark, f"{out_dir}/{name}") for name in ("inpatient", "outpatient", "carrier")]
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -96,12 +96,7 @@ def stream_claim_quarantine(spark: SparkSession, landing: str, out: str, files_p
     # The three feeds are independent queries and run side by side.
     for query in queries:
         finish(query)
-    return union_all(
-        spark.read.parquet(f"{out}/{name}")
-        .where(F.col("status") == "quarantine")
-        .select("source", "CLM_ID", "LOAD_TS", "DESYNPUF_ID", "CLM_FROM_DT", "reason")
-        for name in ("inpatient", "outpatient", "carrier")
-    )
+    return union_all(quality.read_quarantined(spark, f"{out}/{name}") for name in ("inpatient", "outpatient", "carrier"))
 
 
 FIRST_ARRIVAL_SCHEMA = T.StructType(
@@ -275,14 +270,16 @@ def stream_daily_diagnoses(
     of the previous micro-batch.
     """
     sources = claim_feeds(spark, landing, files_per_batch, params.all_carrier_slots)
-    events = diagnoses.diagnosis_events(sources, params.code_prefix, params.study_year)
+    # Claims of later years move the watermark on, which closes the last days of the study year.
+    events = diagnoses.diagnosis_events(sources, params.code_prefix, year="")
     daily = (
         events.where(F.col("event_date").isNotNull())
         .withColumn("event_time", F.col("event_date").cast("timestamp"))
         .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day"))
+        .where(F.year("event_time") == int(params.study_year))
+        .groupBy("event_time")
         .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.to_date(F.col("window.start")).alias("claim_date"), "events")
+        .select(F.to_date("event_time").alias("claim_date"), "events")
     )
     append_to_files(daily, f"{out}/daily", f"{out}/_checkpoint")
     return spark.read.schema(daily.schema).parquet(f"{out}/daily")
