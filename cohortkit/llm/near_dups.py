@@ -37,12 +37,12 @@ from cohortkit.llm.words import find_words, mix, shingles, signed, slices
 
 SHINGLE = 5
 PERCENT = 75
-SLOTS = 251  # a prime below 256, so that a rank fits in one byte
+SLOTS = 509  # a prime, so that every step of a permutation reaches all slots
 BANDS, ROWS = 24, 4
 # Sketches keep four bits of each slot. At a similarity of 75 % they show less
-# than 65 % by chance in about 1 of 10,000 cases.
-SKETCH = 16  # 64-bit values
-SKETCH_PERCENT = 65
+# than 67 % by chance in about 1 of 30,000 cases.
+SKETCH_BITS, SKETCH = 4, 32  # SKETCH: 64-bit values
+SKETCH_PERCENT = 67
 FILTER_BITS = 1 << 26  # eight megabytes
 PIVOT_ROUNDS = 2
 UNSET = np.uint64(2**64 - 1)
@@ -51,7 +51,7 @@ UNSET = np.uint64(2**64 - 1)
 def superminhash(elements: np.ndarray, owner: np.ndarray, sets: int, slots: int = SLOTS) -> np.ndarray:
     """A row of slots for each set, from its element hashes; owner: the set of each element.
 
-    Values hold the rank in the top byte and random bits below. Rows of empty sets stay UNSET.
+    Values hold the rank in the top two bytes and random bits below. Rows of empty sets stay UNSET.
     """
     signature = np.full(sets * slots, UNSET, np.uint64)
     step = mix(elements ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(slots - 1) + np.uint64(1)
@@ -59,8 +59,8 @@ def superminhash(elements: np.ndarray, owner: np.ndarray, sets: int, slots: int
     for rank in range(slots):
         if not len(elements):
             break
-        value = mix(elements + np.uint64(rank * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(8)
-        np.minimum.at(signature, owner * slots + slot.astype(np.int64), value | np.uint64(rank << 56))
+        value = mix(elements + np.uint64(rank * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(16)
+        np.minimum.at(signature, owner * slots + slot.astype(np.int64), value | np.uint64(rank << 48))
         slot = (slot + step) % np.uint64(slots)
         going = (signature.reshape(sets, slots) == UNSET).any(axis=1)[owner]
         if not going.all():
@@ -80,10 +80,10 @@ def bands(signature: np.ndarray) -> np.ndarray:
 
 
 def sketch(signature: np.ndarray) -> np.ndarray:
-    """Four bits of each slot, packed into SKETCH 64-bit values."""
-    bits = np.zeros((len(signature), 2 * 8 * SKETCH), np.uint8)
-    bits[:, : signature.shape[1]] = mix(signature) & np.uint64(15)
-    return (bits[:, ::2] << 4 | bits[:, 1::2]).view(np.uint64)
+    """Four bits of each slot as SKETCH 64-bit values: first the lowest bit of all slots, then the next."""
+    slots = np.zeros((len(signature), 64 * SKETCH // SKETCH_BITS), np.uint8)
+    slots[:, : signature.shape[1]] = mix(signature) & np.uint64(15)
+    return np.hstack([np.packbits(slots >> k & 1, axis=1).view(np.uint64) for k in range(SKETCH_BITS)])
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,13 +149,9 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _differ(x: str, y: str) -> Column:
     """On how many slots the sketches of two aliased classes differ."""
-    slots = []
-    for s in SKETCHES:
-        bits = F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}"))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        slots.append(F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111))))
-    return reduce(Column.__add__, slots)
+    bits = [F.col(f"{x}.{s}").bitwiseXOR(F.col(f"{y}.{s}")) for s in SKETCHES]
+    width = SKETCH // SKETCH_BITS
+    return reduce(Column.__add__, [F.bit_count(reduce(Column.bitwiseOR, bits[k::width])) for k in range(width)])
 
 
 def _alike(x: str, y: str) -> Column:
@@ -263,16 +259,23 @@ def _still_apart(apart: DataFrame, classes: DataFrame) -> DataFrame:
     """All pairs of a bucket that are in different groups and alike enough.
 
     Of two groups in a bucket one isn't the bucket's largest, so only members of
-    the others are held against the whole bucket.
+    the others are held against the whole bucket. A pair that shares several
+    buckets is made in the first one only.
     """
     sizes = apart.groupBy("bucket", "group").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("m")).select("bucket", F.col("m.group").alias("largest"))
-    rows = apart.join(classes, "set_id").select("bucket", "group", "set_id", "n_shingles", *SKETCHES)
-    few = rows.join(largest, "bucket").where("group != largest")
+    buckets = apart.groupBy("set_id").agg(F.collect_set("bucket").alias("buckets"))  # one for each band at most
+    rows = apart.join(classes, "set_id").join(buckets, "set_id").join(largest, "bucket")
+    few = rows.where("group != largest")
     pairs = few.alias("x").join(
-        rows.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.group") != F.col("y.group")) & _alike("x", "y")
+        rows.alias("y"),
+        (F.col("x.bucket") == F.col("y.bucket"))
+        & (F.col("x.group") != F.col("y.group"))
+        & ((F.col("x.set_id") < F.col("y.set_id")) | (F.col("y.group") == F.col("y.largest")))
+        & _alike("x", "y")
+        & (F.col("x.bucket") == F.array_min(F.array_intersect("x.buckets", "y.buckets"))),
     )
-    return pairs.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+    return pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
