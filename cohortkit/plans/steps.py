@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.operators import demographics, diagnoses, exposure
+from cohortkit.operators import demographics, diagnoses, exposure, followup
 from cohortkit.params import StudyParams
 from cohortkit.sources import load_inputs
 
@@ -107,3 +107,16 @@ def exposure_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("PDE_ID").alias("fills_in_window"),
         F.count_distinct("code").alias("distinct_codes"),
     )
+
+
+def drug_supply_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adherence: on how many days of the window each exposed patient had supply at hand."""
+    inputs, exposed = _exposed(spark, data_dir)
+    codes = exposure.code_list(inputs.ndc, DEFAULT.drug_list)
+    return followup.supply_coverage(exposed, inputs.drugs, codes, DEFAULT.window_months)
+
+
+def cohort_death_censoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposed patients whose window is cut short by death."""
+    inputs, exposed = _exposed(spark, data_dir)
+    return followup.deaths_in_window(exposed, inputs.persons, DEFAULT.window_months)
