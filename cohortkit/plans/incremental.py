@@ -9,7 +9,9 @@ patient tables; merges are idempotent, so applying a batch twice is harmless.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,22 +115,20 @@ class Batch:
         return cond
 
 
-def monthly_batches(first_cutoff: dt.datetime, last_arrival: dt.datetime) -> list[Batch]:
-    """Batch 0 holds everything before first_cutoff; then one batch per calendar month."""
-    batches = [Batch(None, first_cutoff)]
-    start = first_cutoff
-    while start <= last_arrival:
-        end = (start.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
-        batches.append(Batch(start, end))
-        start = end
-    return batches
+def monthly_batches(first_cutoff: dt.datetime, months: Iterable[dt.date]) -> list[Batch]:
+    """Batch 0 holds everything before first_cutoff; then one batch for each given month, the last one open.
+
+    months: the first day of every month that has arrivals from first_cutoff on.
+    """
+    starts = [max(first_cutoff, dt.datetime(m.year, m.month, 1)) for m in sorted(months)]
+    return [Batch(None, first_cutoff), *(Batch(a, b) for a, b in zip(starts, [*starts[1:], None]))]
 
 
-def last_arrival(frames: list[DataFrame]) -> dt.datetime | None:
-    """The latest LOAD_TS over the given tables (one small aggregate each)."""
-    values = [f.agg(F.max("LOAD_TS")).first()[0] for f in frames]
-    values = [v for v in values if v is not None]
-    return max(values) if values else None
+def arrival_months(frames: list[DataFrame], since: dt.datetime) -> list[dt.date]:
+    """First day of each month in which rows of the given tables arrived, so a stray far-off LOAD_TS adds one month only."""
+    stamps = reduce(DataFrame.union, [f.select("LOAD_TS") for f in frames])
+    months = stamps.where(F.col("LOAD_TS") >= ts(since)).select(F.trunc("LOAD_TS", "month").alias("month")).distinct()
+    return [r.month for r in months.collect()]
 
 
 def batch_sources(sources: list[ClaimSource], batch: Batch) -> list[ClaimSource]:
@@ -176,8 +176,7 @@ INDEX_CUTOFF = dt.datetime(2010, 1, 1)
 
 def _claim_batches(inputs: ClaimInputs, with_drugs: bool = False) -> list[Batch]:
     frames = [inputs.inpatient, inputs.outpatient, inputs.carrier] + ([inputs.drugs] if with_drugs else [])
-    last = last_arrival(frames)
-    return monthly_batches(INDEX_CUTOFF, last) if last else [Batch(None, INDEX_CUTOFF)]
+    return monthly_batches(INDEX_CUTOFF, arrival_months(frames, INDEX_CUTOFF))
 
 
 def index_dates_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

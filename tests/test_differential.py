@@ -164,7 +164,7 @@ def test_upsert_matches_one_shot(spark, arrived_claims, arrived_fills, persons):
         persons=base.persons,
         ndc=base.ndc,
     )
-    batches = incremental.monthly_batches(dt.datetime(2010, 1, 1), dt.datetime(2010, 3, 31))
+    batches = incremental.monthly_batches(dt.datetime(2010, 1, 1), [dt.date(2010, m, 1) for m in (1, 2, 3)])
     root = f"{shared_dir(spark)}/cohortkit-tests/{uuid.uuid4().hex}"
     got = incremental.cohort_flags_upsert(spark, inputs, root, batches)
 

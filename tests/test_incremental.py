@@ -4,6 +4,7 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortkit.operators import diagnoses
 from cohortkit.plans import funnel, incremental
@@ -24,8 +25,6 @@ ARRIVALS = {1: "2009-06-10", 2: "2009-03-05", 3: "2010-02-15", 4: "2010-01-20",
 
 @pytest.fixture(scope="module")
 def inputs(spark):
-    from pyspark.sql import functions as F
-
     base = make_inputs(spark, CLAIMS, FILLS, PERSONS)
     stamp = F.create_map(*[x for k, v in ARRIVALS.items() for x in (F.lit(k), F.lit(v))])
     fill_stamp = F.when(F.col("DESYNPUF_ID") == "B1", "2010-03-01").otherwise("2009-05-01")
@@ -47,7 +46,7 @@ def rows(df):
     return sorted(tuple(str(v) for v in r) for r in df.collect())
 
 
-BATCHES = incremental.monthly_batches(dt.datetime(2010, 1, 1), dt.datetime(2010, 3, 5))
+BATCHES = incremental.monthly_batches(dt.datetime(2010, 1, 1), [dt.date(2010, m, 1) for m in (1, 2, 3)])
 
 
 def test_index_dates_upsert_equals_one_shot(spark, inputs):
@@ -77,3 +76,11 @@ def test_cohort_flags_upsert_equals_one_shot(spark, inputs):
 def test_late_index_changes(spark, inputs):
     got = rows(incremental.late_index_changes(inputs, dt.datetime(2010, 1, 1)))
     assert got == [("B1", "moved", "2009-06-01", "2009-01-05"), ("B2", "moved", "None", "2009-03-20")]
+
+
+def test_only_months_with_arrivals_make_batches(spark):
+    stamps = ["2009-12-31 10:00:00", "2010-02-28 23:59:59", "2010-02-01 00:00:00", "9999-12-31 00:00:00", None]
+    table = spark.createDataFrame([(s,) for s in stamps], "LOAD_TS string").select(F.col("LOAD_TS").cast("timestamp_ntz"))
+    cutoff = dt.datetime(2010, 1, 1)
+    batches = incremental.monthly_batches(cutoff, incremental.arrival_months([table, table], cutoff))
+    assert [table.where(b.predicate()).count() for b in batches] == [1, 2, 1]
