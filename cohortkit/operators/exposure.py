@@ -9,6 +9,8 @@ never larger than the fills.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,10 @@ def code_list(ndc: DataFrame, list_name: str) -> DataFrame:
     return ndc.where(F.col("list_name") == list_name).select("code").distinct()
 
 
-def drug_fills(drugs: DataFrame, codes: DataFrame) -> DataFrame:
+def drug_fills(drugs: DataFrame, codes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Fills whose PROD_SRVC_ID equals a listed code as exact text; duplicates kept.
 
-    Columns: PDE_ID, patient_id, fill_date, code.
+    Columns: PDE_ID, patient_id, fill_date, code (+ extra columns).
     """
     listed = codes.select(F.col("code").alias("_code")).distinct()
     return (
@@ -34,6 +36,7 @@ def drug_fills(drugs: DataFrame, codes: DataFrame) -> DataFrame:
             F.col("DESYNPUF_ID").alias("patient_id"),
             parse_ymd("SRVC_DT").alias("fill_date"),
             F.col("PROD_SRVC_ID").alias("code"),
+            *extra,
         )
     )
 

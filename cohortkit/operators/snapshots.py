@@ -14,6 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def complete_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Versions completely written under folder so far (those with a _SUCCESS marker), ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keep_old: bool = False):
         self.spark = spark
@@ -32,18 +47,7 @@ class SnapshotTable:
         return self.spark.read.schema(self.schema).parquet(self.path(version))
 
     def versions(self) -> list[int]:
-        """Versions completely written so far (those with a _SUCCESS marker), ascending."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
+        return complete_versions(self.spark, self.root)
 
     def read_latest(self) -> DataFrame:
         """The newest complete version, or the empty table when none exists."""
@@ -99,3 +103,8 @@ class AppendLog:
             .where(F.col("version") <= version)
             .select(*self.schema.fieldNames())
         )
+
+    def read_latest(self) -> DataFrame:
+        """All rows up to the newest complete version; none when nothing was written."""
+        done = complete_versions(self.spark, self.root)
+        return self.read_through(done[-1] if done else -1)

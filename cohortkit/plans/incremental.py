@@ -22,7 +22,7 @@ from cohortkit.operators.snapshots import AppendLog, SnapshotTable
 from cohortkit.params import StudyParams
 from cohortkit.plans.funnel import flags_from_parts
 from cohortkit.session import new_run_dir
-from cohortkit.sources import ClaimInputs, ClaimSource, load_inputs
+from cohortkit.sources import ClaimInputs, load_inputs
 
 DEFAULT = StudyParams()
 
@@ -131,8 +131,30 @@ def arrival_months(frames: list[DataFrame], since: dt.datetime) -> list[dt.date]
     return [r.month for r in months.collect()]
 
 
-def batch_sources(sources: list[ClaimSource], batch: Batch) -> list[ClaimSource]:
-    return [ClaimSource(s.name, s.df.where(batch.predicate()), s.slots) for s in sources]
+def by_batch(rows: DataFrame, batches: list[Batch]) -> DataFrame:
+    """Rows with the position of each batch they arrived in, as version; a row without LOAD_TS is in none."""
+    versions = F.array(*[F.when(b.predicate(), F.lit(k)) for k, b in enumerate(batches)])
+    return rows.withColumn("version", F.explode(F.array_compact(versions)))
+
+
+def write_batches(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows with one folder per version, so that each merge reads its own batch only.
+
+    Rebalancing keeps the number of files low and splits a batch too large for one task.
+    """
+    rows.hint("rebalance", F.col("version")).write.mode("overwrite").partitionBy("version").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def index_dates_by_batch(inputs: ClaimInputs, batches: list[Batch], params: StudyParams) -> DataFrame:
+    """version, patient_id, index_date: the earliest claim date among each batch's claims, in one scan of the claims."""
+    sources = inputs.claims(params.all_carrier_slots)
+    claims = diagnoses.qualifying_claims(sources, params.code_prefix, params.study_year, extra=("LOAD_TS",))
+    return by_batch(claims, batches).groupBy("version", "patient_id").agg(F.min("event_date").alias("index_date"))
+
+
+def batch_rows(staged: DataFrame, version: int) -> DataFrame:
+    return staged.where(F.col("version") == version).drop("version")
 
 
 # Merges ---------------------------------------------------------------------
@@ -162,12 +184,11 @@ def index_dates_upsert(
     spark: SparkSession, inputs: ClaimInputs, root: str, batches: list[Batch], params: StudyParams = DEFAULT
 ) -> DataFrame:
     """Apply arrival batches in order to a stored index-date table under root."""
-    store = SnapshotTable(spark, root, INDEX_SCHEMA)
-    sources = inputs.claims(params.all_carrier_slots)
+    store = SnapshotTable(spark, f"{root}/index_dates", INDEX_SCHEMA)
+    staged = write_batches(index_dates_by_batch(inputs, batches, params), f"{root}/arrivals")
     current = store.read(-1)
-    for version, batch in enumerate(batches):
-        batch_idx = diagnoses.index_dates(batch_sources(sources, batch), params.code_prefix, params.study_year)
-        current = store.write(merge_index_dates(current, batch_idx), version)
+    for version in range(len(batches)):
+        current = store.write(merge_index_dates(current, batch_rows(staged, version)), version)
     return current
 
 
@@ -192,7 +213,7 @@ class CohortStores:
 
     The patient flags table (which also holds each patient's index date) is a
     snapshot per batch; the study-drug fill days are an append-only log, since
-    they only ever grow.
+    they only ever grow. A day that arrives again is in the log again.
     """
 
     fill_days: AppendLog
@@ -216,7 +237,7 @@ def merge_cohort_batch(
 ) -> DataFrame:
     """Merge one batch of index dates and fill days into the stores, writing version.
 
-    Only patients whose index date changed or who got a new fill day are
+    Only patients whose index date changed or who have a fill in the batch are
     recomputed; all other patient rows are carried over unchanged. Returns the
     patient flags table as of version.
     """
@@ -224,9 +245,7 @@ def merge_cohort_batch(
     old_idx = old_flags.select("patient_id", "index_date")
     idx = merge_index_dates(old_idx, batch_idx)
 
-    seen = stores.fill_days.read_through(version - 1)
-    fresh_days = batch_days.join(seen, ["patient_id", "fill_date"], "left_anti").distinct()
-    new_days = stores.fill_days.write(fresh_days, version)
+    new_days = stores.fill_days.write(batch_days.distinct(), version)
     days = stores.fill_days.read_through(version)
 
     affected = changed_patients(old_idx, idx).unionByName(new_days.select("patient_id")).distinct()
@@ -237,9 +256,10 @@ def merge_cohort_batch(
     return stores.flags.write(kept.unionByName(fresh.select(*FLAGS_SCHEMA.fieldNames())), version)
 
 
-def batch_fill_days(drugs: DataFrame, codes: DataFrame) -> DataFrame:
-    """Distinct (patient_id, fill_date) of the batch's fills whose code is listed."""
-    return exposure.fill_days(exposure.drug_fills(drugs, codes))
+def fill_days_by_batch(drugs: DataFrame, codes: DataFrame, batches: list[Batch]) -> DataFrame:
+    """Distinct version, patient_id, fill_date of the fills whose code is listed, in one scan of the fills."""
+    fills = exposure.drug_fills(drugs, codes, extra=("LOAD_TS",))
+    return by_batch(fills, batches).select("version", "patient_id", "fill_date").distinct()
 
 
 def cohort_flags_upsert(
@@ -247,18 +267,19 @@ def cohort_flags_upsert(
 ) -> DataFrame:
     """Apply claim and fill arrival batches in order to stored patient tables under root.
 
-    Beneficiaries and code lists do not change between batches, so the birth
-    dates and the study code list are written once and read by every merge.
+    Claims and fills are scanned once and written by batch. Beneficiaries do
+    not change between batches, so the birth dates are written once too.
     """
     stores = CohortStores.under(spark, root)
-    sources = inputs.claims(params.all_carrier_slots)
-    codes = write_once(exposure.code_list(inputs.ndc, params.drug_list), f"{root}/codes")
+    codes = exposure.code_list(inputs.ndc, params.drug_list)
+    claims = write_batches(index_dates_by_batch(inputs, batches, params), f"{root}/arrivals/claims")
+    fills = write_batches(fill_days_by_batch(inputs.drugs, codes, batches), f"{root}/arrivals/fills")
     births = write_once(demographics.birth_dates(inputs.persons, params.person_rule), f"{root}/births")
     flags = stores.flags.read(-1)
-    for version, batch in enumerate(batches):
-        batch_idx = diagnoses.index_dates(batch_sources(sources, batch), params.code_prefix, params.study_year)
-        days = batch_fill_days(inputs.drugs.where(batch.predicate()), codes)
-        flags = merge_cohort_batch(stores, version, batch_idx, days, births, params)
+    for version in range(len(batches)):
+        flags = merge_cohort_batch(
+            stores, version, batch_rows(claims, version), batch_rows(fills, version), births, params
+        )
     return flags
 
 

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortkit.operators import demographics, diagnoses, exposure, quality
 from cohortkit.operators.diagnoses import union_all
-from cohortkit.operators.snapshots import SnapshotTable
+from cohortkit.operators.snapshots import AppendLog, SnapshotTable
 from cohortkit.params import StudyParams
 from cohortkit.plans.funnel import attrition
-from cohortkit.plans.incremental import INDEX_SCHEMA, CohortStores, merge_cohort_batch, merge_index_dates
+from cohortkit.plans.incremental import INDEX_SCHEMA, CohortStores, merge_cohort_batch
 from cohortkit.sources import ClaimSource, read_table
 from cohortkit.streaming.feeds import claim_feeds, read_feed
 
@@ -169,11 +169,11 @@ def stream_index_dates(
     """Per-patient index dates kept current while claims stream in.
 
     Spark's state store keeps each patient's running minimum; every micro-batch
-    emits the patients it touched (update mode) and foreachBatch merges them
-    into a snapshot table, version = batch id, so late earlier claims lower
-    the stored date and a replayed batch rewrites the same version.
+    emits the patients it touched (update mode) and writes only those, version
+    = batch id, so a replayed batch rewrites its own rows. A running minimum
+    never rises, so the least date written for a patient is the newest.
     """
-    store = SnapshotTable(spark, f"{out}/index_dates", INDEX_SCHEMA)
+    log = AppendLog(spark, f"{out}/index_dates", INDEX_SCHEMA)
     sources = claim_feeds(spark, landing, files_per_batch, params.all_carrier_slots)
     running = (
         diagnoses.qualifying_claims(sources, params.code_prefix, params.study_year)
@@ -182,7 +182,7 @@ def stream_index_dates(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(merge_index_dates(store.read(batch_id - 1), batch), batch_id)
+        log.write(batch, batch_id)
 
     finish(
         running.writeStream.outputMode("update")
@@ -191,7 +191,7 @@ def stream_index_dates(
         .trigger(availableNow=True)
         .start()
     )
-    return store.read_latest()
+    return log.read_latest().groupBy("patient_id").agg(F.min("index_date").alias("index_date"))
 
 
 REPORT_SCHEMA = T.StructType(
