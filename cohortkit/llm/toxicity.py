@@ -3,7 +3,10 @@
 The kernel of two words sums over all subsequences of ORDER characters that they
 share, each the less worth the further it is stretched. A word with swapped,
 inserted or gapped characters so stays close to the insult it stands for. A
-text's kernel with a landmark is the sum over its words.
+text's kernel with a landmark is the sum over its words. Words are compared in
+plain form: without separators, with letters for the signs that look like them,
+and with runs of single letters joined, so "i-d-i-o-t", "i d i o t" and "1d10t"
+all read "idiot".
 
 Landmarks are word beginnings that occur in toxic texts of the labelled sample
 and seldom in others. Each text becomes its kernels with the landmarks,
@@ -23,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit.llm.tables import read
-from cohortkit.llm.words import Words, find_words, slices
+from cohortkit.llm.words import LETTERS, LOWER, NOT_SPACE, Words, find_words, slices, text_bytes
 
 ORDER = 3  # characters of a subsequence
 DECAY = 0.6  # per character that a subsequence stretches over
@@ -31,11 +34,15 @@ LANDMARKS = 24
 SAMPLE = 10_000  # labelled rows that the classifier learns from at most
 WINDOW = 24  # longer words are read in overlapping windows of so many bytes
 LEAST_SHARE = 0.75  # of a landmark's letters a word must have to count at all
-LEAST_KERNEL = 0.35  # and so much of the landmark's kernel with itself
+LEAST_KERNEL = 0.3  # and so much of the landmark's kernel with itself; five letters with one replaced have 0.33
 POWER = 3  # of the kernel, itself a kernel, that sets close words apart from somewhat alike ones
 RARER = 4  # times less frequent a landmark must be in clean texts than in toxic ones
 PREFIXES = range(4, 11)
 
+# Each byte in plain form: every kind of space as 0x20, separators as 0.
+PLAIN = np.where(NOT_SPACE, np.where(LETTERS, LOWER, 0), 0x20).astype(np.uint8)
+PLAIN[list(b"0134578@$")] = list(b"oieastbas")
+
 
 def kernel(words: np.ndarray, landmark: bytes) -> np.ndarray:
     """The subsequence kernel of each row of words (bytes, 0 at the end) with a landmark."""
@@ -55,6 +62,35 @@ def kernel(words: np.ndarray, landmark: bytes) -> np.ndarray:
     return total
 
 
+def plain_words(texts: pa.Array) -> Words:
+    """The words of each text in plain form."""
+    raw, offsets = text_bytes(texts)
+    data = PLAIN[raw]
+    # Signs from U+0080 to U+00BF and from U+2000 to U+207F separate too, such as middle dots and joiners without width.
+    for sign in (np.flatnonzero(raw == 0xC2), np.flatnonzero(raw == 0xE2)):
+        if len(sign) and raw[sign[0]] == 0xE2:
+            sign = sign[raw[sign + 1] <= 0x81]
+            data[sign + 2] = 0
+        data[sign] = data[sign + 1] = 0
+
+    def found(keep: np.ndarray) -> Words:
+        nonlocal data, offsets
+        data, offsets = data[keep], np.concatenate([[0], np.cumsum(keep)])[offsets]
+        return find_words(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data)))
+
+    words = found(data != 0)
+    # Bytes from 0x80 to 0xBF go on with a character that has begun before.
+    begun = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    single = begun[words.end] - begun[words.start] == 1
+    run = np.flatnonzero(single[:-1] & single[1:] & (np.diff(words.text) == 0))
+    if not len(run):
+        return words
+    gap = np.zeros(len(data) + 1, np.int8)
+    gap[words.end[run]] += 1
+    gap[words.start[run + 1]] -= 1
+    return found(np.cumsum(gap[:-1], dtype=np.int8) == 0)
+
+
 def _matrix(words: Words, which: np.ndarray) -> np.ndarray:
     """Rows of bytes for the given words, each after a space that marks where a word begins."""
     size = words.end[which] - words.start[which]
@@ -92,7 +128,7 @@ def _in_windows(words: Words) -> Words:
 
 def kernels(texts: pa.Array, landmarks: list[bytes]) -> np.ndarray:
     """The kernel of each whole text with each landmark, on the scale of one full match for each such word."""
-    words = _in_windows(find_words(texts))
+    words = _in_windows(plain_words(texts))
     letters, owner = _letters(words.data, words.start, words.end), words.text
     out = np.zeros((len(texts), len(landmarks)))
     for m, landmark in enumerate(landmarks):
@@ -156,7 +192,7 @@ def _logistic(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """toxic and each distinct beginning of a word, once for each text."""
     for batch in slices(batches, "text"):
-        words = find_words(batch.column("text"))
+        words = plain_words(batch.column("text"))
         toxic, begin = [], []
         for k, label in enumerate(batch.column("toxic").to_pylist()):
             own = {words.word(i)[: PREFIXES[-1]] for i in range(words.bounds[k], words.bounds[k + 1])}
