@@ -130,6 +130,34 @@ def test_conversations(spark):
     }
 
 
+def test_quotes_of_recurring_sentences(spark):
+    # Made-up mail.
+    rows = [
+        ("a", 1, 1, "I agree."),
+        ("a", 2, 2, "Ship it."),
+        ("a", 3, 3, "I agree. Ship it. Today."),
+        ("a", 4, 4, "I agree. Ship it."),
+        ("a", 5, 5, "> I agree. Ship it. Today.\nWhy?"),
+        ("a", 6, 6, "> I agree.\nFine.\n> Ship it.\nNo."),
+        ("a", 7, 7, "> Ship it. Today.\nNever."),
+        ("a", 7, 8, "> Ship it. Today.\nNever."),
+        ("a", 8, 9, "> Never.\nNever."),
+    ]
+    found = quotes.conversations(spark.createDataFrame(rows, "channel string, sent long, message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {1: None, 2: None, 3: None, 4: None, 5: 3, 6: 4, 7: 3, 8: 3, 9: 8}
+
+
+def test_one_phrase_over_many_tasks(spark):
+    # Everyone quotes and repeats the same made-up words.
+    rows = spark.range(3000).selectExpr("'a' AS channel", "id AS sent", "id AS message_id", "if(id % 3 = 0, 'Me too.', '> Me too.\nGood ' || id) AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = quotes.conversations(rows).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r.message_id: r.parent_id for r in found} == {i: i - i % 3 if i % 3 else None for i in range(3000)}
+
+
 def test_pipeline_runs(spark, data_root):
     import corpus_pipeline
 
