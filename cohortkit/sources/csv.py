@@ -60,16 +60,17 @@ def read_csv_table(spark: SparkSession, path: str, columns: Sequence[str], multi
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
 
 
-def load_csv_inputs(spark: SparkSession, folder: str, code_file: str, list_name: str) -> ClaimInputs:
+def load_csv_inputs(spark: SparkSession, folder: str, code_file: str, list_name: str, multiline: bool = True) -> ClaimInputs:
     """The study's inputs from delivered files: folder/TABLE holds each patient table's CSV files.
 
     code_file has the codes of one drug list, one on each line. Numbers and
-    arrival times that don't parse are null; all other values stay text.
+    arrival times that don't parse are null; all other values stay text. Turn
+    multiline off where no value holds a line break, so that large files are split.
     """
 
     def table(name: str) -> DataFrame:
         schema = SCHEMAS[name]
-        text = read_csv_table(spark, f"{folder.rstrip('/')}/{name}", schema.fieldNames())
+        text = read_csv_table(spark, f"{folder.rstrip('/')}/{name}", schema.fieldNames(), multiline)
         return text.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema))
 
     codes = read_code_file(spark, code_file, list_name).withColumn("line_no", F.lit(None).cast("int"))

@@ -38,6 +38,21 @@ def test_study_from_files_equals_study_from_tables(spark):
     assert sorted(found.collect()) == sorted(funnel.attrition_funnel(inputs).collect())
 
 
+def test_large_files_are_split_without_line_breaks_in_values(spark):
+    root, inputs = folder(spark), boundary_inputs(spark)
+    for name in ("inpatient_claims", "outpatient_claims", "carrier_claims", "drug_events", "beneficiary_summary"):
+        write_csv(inputs.persons.crossJoin(spark.range(50)).drop("id").coalesce(1), f"{root}/{name}")
+    inputs.ndc.select("code").write.text(f"{root}/codes")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        whole, split = (load_csv_inputs(spark, root, f"{root}/codes", "x", multiline=m).persons for m in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert sorted(map(str, whole.collect())) == sorted(map(str, split.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_estimates_are_zero_without_patients(spark):
     rows = approx.approx_attrition(boundary_inputs(spark), StudyParams(study_year=1999)).collect()
     assert sorted((r.step, r.patients) for r in rows) == [(1, 0.0), (2, 0.0), (3, 0.0)]
