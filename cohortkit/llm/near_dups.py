@@ -18,7 +18,8 @@ can reach over links.
 4. Links are confirmed on the whole shingle sets.
 
 Sets are compared as 64-bit hashes. Bands miss a pair at exactly 75 % with a
-chance of about 1 in 9,000, and fewer above it.
+chance of about 1 in 9,000, and fewer above it. In sets of a few shingles one
+shingle wins slots at even distances, so each band takes scattered slots.
 """
 
 from __future__ import annotations
@@ -39,10 +40,12 @@ SHINGLE = 5
 PERCENT = 75
 SLOTS = 509  # a prime, so that every step of a permutation reaches all slots
 BANDS, ROWS = 24, 4
+PLACES = np.random.default_rng(1).permutation(SLOTS)[: BANDS * ROWS].reshape(BANDS, ROWS)
 # Sketches keep four bits of each slot. At a similarity of 75 % they show less
 # than 67 % by chance in about 1 of 30,000 cases.
 SKETCH_BITS, SKETCH = 4, 32  # SKETCH: 64-bit values
 SKETCH_PERCENT = 67
+FEW = 8  # sets with fewer shingles vary more than that, so their sketches rule nothing out
 FILTER_BITS = 1 << 26  # eight megabytes
 PIVOT_ROUNDS = 2
 UNSET = np.uint64(2**64 - 1)
@@ -74,7 +77,7 @@ def bands(signature: np.ndarray) -> np.ndarray:
     for band in range(BANDS):
         h = np.full(len(signature), band + 1, np.uint64)
         for k in range(ROWS):
-            h = mix(h * np.uint64(0x2545F4914F6CDD1D) + signature[:, band * ROWS + k])
+            h = mix(h * np.uint64(0x2545F4914F6CDD1D) + signature[:, PLACES[band, k]])
         out[:, band] = h
     return out
 
@@ -157,7 +160,8 @@ def _differ(x: str, y: str) -> Column:
 def _alike(x: str, y: str) -> Column:
     """Whether sizes and sketches of two aliased classes allow a link. One slot in 16 agrees by chance."""
     n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT) & (_differ(x, y) * 1600 <= (100 - SKETCH_PERCENT) * 15 * SLOTS)
+    close = (F.greatest(n, m) < FEW) | (_differ(x, y) * 1600 <= (100 - SKETCH_PERCENT) * 15 * SLOTS)
+    return (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT) & close
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
