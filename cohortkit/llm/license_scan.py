@@ -3,9 +3,9 @@
 Every pair of neighbouring words of a text is hashed and joined with the places
 where the templates have the same pair. A notice that is copied word for word
 puts all its pairs on one diagonal: the same distance between the place in the
-text and that in the template. Votes are counted for each diagonal; neighbouring
-diagonals are merged, as an added or missing word moves the rest by one; and a
-template counts as found where enough of its pairs have voted.
+text and that in the template. An added or missing word moves the rest to a
+neighbouring diagonal. A template counts as found where enough of its different
+pairs follow each other in the text in the template's order.
 
 Everything is Spark's own functions. Words are runs of digits, letters and
 non-ASCII characters, A-Z lower-cased.
@@ -35,6 +35,15 @@ NOTICES = {
 }
 DRIFT = 2  # words by which neighbouring diagonals may differ
 LEAST_VOTES = 0.7  # share of a notice's pairs that must be found
+REACH = 10  # words by which a notice of up to 19 pairs can drift in all, with a pair lost each time
+# How many pairs of a template follow each other from a diagonal on. Each is taken
+# from the closest diagonal (near) that has it, after the place of the one before.
+IN_ORDER = f"""aggregate(sequence(0, n_pairs - 1), struct(diagonal AS d, diagonal - 1 AS place, 0 AS n), (s, at) ->
+    transform(array(array_min(transform(
+        filter(near, x -> shiftright(x.mask, at) % 2 != 0 AND abs(x.diagonal - s.d) <= {DRIFT} AND x.diagonal + at > s.place),
+        x -> struct(abs(x.diagonal - s.d) AS far, x.diagonal AS d)
+    ))), next -> if(next IS NULL, s, struct(next.d AS d, next.d + at AS place, s.n + 1 AS n)))[0]
+).n"""
 
 
 def words(text: Column) -> Column:
@@ -71,12 +80,14 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     # The templates are those above, so each executor can have them.
     votes = places.join(F.broadcast(template_pairs(docs.sparkSession)), "pair")
     votes = votes.groupBy("key", "template", "label", "exact", "n_pairs", (F.col("place") - F.col("at")).alias("diagonal"))
-    votes = votes.agg(F.count_distinct("at").alias("votes"))
-    exact = votes.where("exact AND votes = n_pairs").select("key", "label", "exact", "diagonal", F.lit(1.0).alias("share"))
-    order = Window.partitionBy("key", "template").orderBy("diagonal")
-    fuzzy = votes.where("NOT exact").withColumn("new", (F.col("diagonal") - F.lag("diagonal", 1, -1 << 30).over(order) > DRIFT).cast("int"))
-    fuzzy = fuzzy.withColumn("run", F.sum("new").over(order)).groupBy("key", "template", "label", "exact", "n_pairs", "run")
-    fuzzy = fuzzy.agg(F.least(F.sum("votes") / F.col("n_pairs"), F.lit(1.0)).alias("share"), F.min("diagonal").alias("diagonal"))
+    # One bit for each of the template's pairs, 63 at most.
+    votes = votes.agg(F.expr("bit_or(shiftleft(1L, at))").alias("mask"))
+    exact = votes.where("exact AND bit_count(mask) = n_pairs").select("key", "label", "exact", "diagonal", F.lit(1.0).alias("share"))
+    notice = Window.partitionBy("key", "template")
+    fuzzy = votes.where("NOT exact").withColumn("any", F.bit_count(F.bit_or("mask").over(notice))).where(F.col("any") >= LEAST_VOTES * F.col("n_pairs"))
+    around = notice.orderBy("diagonal").rangeBetween(-REACH, REACH)
+    fuzzy = fuzzy.withColumn("near", F.collect_list(F.struct("diagonal", "mask")).over(around))
+    fuzzy = fuzzy.withColumn("share", F.expr(IN_ORDER) / F.col("n_pairs"))
     fuzzy = fuzzy.where(F.col("share") >= LEAST_VOTES).select("key", "label", "exact", "diagonal", "share")
 
     def labels(of: Column) -> Column:
