@@ -23,6 +23,7 @@ class Scratch:
         self.spark = spark
         self.root = new_run_dir(spark, name)
         self.written: list[str] = []
+        self.newest: dict[str, str] = {}
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{len(self.written)}-{name}"
@@ -30,6 +31,15 @@ class Scratch:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def rewrite(self, df: DataFrame, name: str) -> DataFrame:
+        """Write df, then delete the table that the last call with this name wrote. For loops that need only the newest one."""
+        old, table = self.newest.get(name), self.write(df, name)
+        self.newest[name] = self.written[-1]
+        if old:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return table
+
 
 class Bitmap:
     """Tells which 64-bit hashes may be in a column, from a table of fixed size.
