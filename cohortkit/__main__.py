@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from cohortkit.plans import approx, funnel, incremental, quality, reports, steps
+from cohortkit.plans import approx, comparison, funnel, incremental, quality, reports, steps
 from cohortkit.session import build_session
 
-MODULES = (funnel, steps, reports, quality, approx, incremental)
+MODULES = (funnel, steps, comparison, reports, quality, approx, incremental)
 
 
 def jobs() -> dict[str, object]:

@@ -1,12 +1,16 @@
-"""What happened during each exposed patient's follow-up window: drug supply and deaths."""
+"""What happened during each patient's follow-up window: drug supply, deaths, first fills and costs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.functions import parse_ymd
+from cohortkit.functions import parse_ymd, window_end
+from cohortkit.operators import skew
+from cohortkit.operators.comparison import death_dates
+from cohortkit.operators.diagnoses import union_all
 from cohortkit.operators.exposure import followup_window
+from cohortkit.operators.quality import earliest_copy
 
 
 def supply_coverage(exposed: DataFrame, drugs: DataFrame, codes: DataFrame, months: int) -> DataFrame:
@@ -48,10 +52,73 @@ def deaths_in_window(exposed: DataFrame, persons: DataFrame, months: int) -> Dat
     earliest valid death date over a patient's beneficiary rows counts; a death
     on either end of the window is outside.
     """
-    deaths = persons.groupBy(F.col("DESYNPUF_ID").alias("patient_id")).agg(F.min(parse_ymd("BENE_DEATH_DT")).alias("death_date"))
     return (
         followup_window(exposed, months)
-        .join(deaths, "patient_id")
+        .join(death_dates(persons), "patient_id")
         .where("death_date > index_date AND death_date < window_end")
         .withColumn("days_observed", F.datediff("death_date", "index_date"))
     )
+
+
+def first_fill_curve(flags: DataFrame, persons: DataFrame, months: int) -> DataFrame:
+    """How soon patients start the drug, allowing for deaths: a Kaplan-Meier estimate by day after the index date.
+
+    flags is the patient table of the funnel. A patient leaves with the first fill,
+    with death (after the index date) or at the end of the window, whichever comes
+    first; a fill on the day of death is still a start. One row per day with a
+    start: day, at_risk (patients leaving on that day or later), starts and
+    share_without_fill.
+
+    Patients are first counted by day, so what is summed in order is one row for
+    each day of the window.
+    """
+    patients = flags.where("patient_id IS NOT NULL AND index_date IS NOT NULL").join(death_dates(persons), "patient_id", "left")
+    death = F.when(F.col("death_date") > F.col("index_date"), F.col("death_date"))
+    left = F.least("first_fill_date", death, window_end("index_date", months))
+    starts = F.coalesce(F.col("first_fill_date") == left, F.lit(False))
+    by_day = patients.groupBy(F.datediff(left, "index_date").alias("day")).agg(F.count("*").alias("leaving"), F.count_if(starts).alias("starts"))
+    by_day = by_day.withColumn("at_risk", F.sum("leaving").over(Window.orderBy(F.desc("day"))))
+    share = F.product(1 - F.col("starts") / F.col("at_risk")).over(Window.orderBy("day"))
+    return by_day.where("starts > 0").select("day", "at_risk", "starts", share.alias("share_without_fill"))
+
+
+def _first_copies(rows: DataFrame, keys: list[str], date: str, amount: str, cohort: DataFrame) -> DataFrame:
+    """patient_id, day and amount of each claim's first arrival, for claims of which some copy lies in the cohort's follow-up.
+
+    Only these claims are gathered with all their copies; the others can't count,
+    whichever of their copies came first.
+    """
+    rows = rows.select(F.col("DESYNPUF_ID").alias("patient_id"), parse_ymd(date).alias("day"), F.col(amount).alias("amount"), *keys, "LOAD_TS")
+    touching = _in_followup(rows, cohort, keys).select(*keys).distinct()
+    copies = rows.join(touching, keys, "left_semi").groupBy(*keys).agg(earliest_copy("LOAD_TS", ["patient_id", "day", "amount"]).alias("first"))
+    return copies.select("first.patient_id", "first.day", "first.amount")
+
+
+def _in_followup(rows: DataFrame, cohort: DataFrame, spread_by: list[str]) -> DataFrame:
+    """rows (patient_id, day, ...) with a day inside the window of their patient in cohort. A very active patient is spread over tasks."""
+    r, c = skew.salt_rows(rows, spread_by).alias("r"), skew.repeat_per_salt(cohort).alias("c")
+    inside = (F.col("r.patient_id") == F.col("c.patient_id")) & (F.col("r.day") > F.col("c.index_date")) & (F.col("r.day") < F.col("c.window_end"))
+    return r.join(c, inside & skew.same_salt("r", "c"), "left_semi").drop(skew.SALT)
+
+
+COSTS = {"inpatient_paid": "CLM_PMT_AMT", "outpatient_paid": "CLM_PMT_AMT", "carrier_paid": "LINE_NCH_PMT_AMT", "drug_cost": "TOT_RX_CST_AMT"}
+
+
+def followup_costs(cohort: DataFrame, inpatient: DataFrame, outpatient: DataFrame, carrier: DataFrame, drugs: DataFrame, months: int) -> DataFrame:
+    """What each patient's care cost inside the follow-up window, for all diagnoses and drugs.
+
+    Columns: patient_id, index_date, inpatient_paid, outpatient_paid, carrier_paid,
+    drug_cost and total_cost; 0 where nothing falls inside. A claim segment or fill
+    that was sent again counts once, with patient, date and amount as they first
+    arrived.
+    """
+    windows = followup_window(cohort, months)
+    segment, tables = ["CLM_ID", "SEGMENT"], (inpatient, outpatient, carrier, drugs)
+    keys = (segment, segment, ["CLM_ID"], ["PDE_ID"])
+    dates = ("CLM_FROM_DT", "CLM_FROM_DT", "CLM_FROM_DT", "SRVC_DT")
+    paid = union_all(
+        _first_copies(table, key, date, amount, windows).withColumn("kind", F.lit(kind)) for table, key, date, (kind, amount) in zip(tables, keys, dates, COSTS.items())
+    )
+    paid = _in_followup(paid, windows, ["day", "amount", "kind"]).groupBy("patient_id").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("amount"))).alias(kind) for kind in COSTS])
+    out = cohort.select("patient_id", "index_date").join(paid, "patient_id", "left").fillna(0.0, list(COSTS))
+    return out.withColumn("total_cost", sum((F.col(kind) for kind in COSTS), F.lit(0.0)))
