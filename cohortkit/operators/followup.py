@@ -122,3 +122,53 @@ def followup_costs(cohort: DataFrame, inpatient: DataFrame, outpatient: DataFram
     paid = _in_followup(paid, windows, ["day", "amount", "kind"]).groupBy("patient_id").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("amount"))).alias(kind) for kind in COSTS])
     out = cohort.select("patient_id", "index_date").join(paid, "patient_id", "left").fillna(0.0, list(COSTS))
     return out.withColumn("total_cost", sum((F.col(kind) for kind in COSTS), F.lit(0.0)))
+
+
+def hospital_stays(inpatient: DataFrame, within: int = 30) -> DataFrame:
+    """Hospital stays put together from claims, and whether another one followed within so many days.
+
+    Columns: patient_id, admitted, discharged, claims (distinct claim ids),
+    next_admitted and readmitted. Claims of a patient that share a day are one stay,
+    so a transfer on the day of discharge continues it; an admission on the next day
+    is a new one. Claims without patient or with dates that can't be are left out.
+    A patient's claims are first reduced to one span for each first day.
+    """
+    rows = inpatient.select(F.col("DESYNPUF_ID").alias("patient_id"), "CLM_ID", parse_ymd("CLM_FROM_DT").alias("start"), parse_ymd("CLM_THRU_DT").alias("stop"))
+    rows = rows.where("patient_id IS NOT NULL AND start <= stop")
+    spans = rows.groupBy("patient_id", "start").agg(F.max("stop").alias("stop"))
+    in_order = Window.partitionBy("patient_id").orderBy("start")
+    new = F.col("start") > F.coalesce(F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit("0001-01-01").cast("date"))
+    spans = spans.withColumn("new", new).withColumn("stay", F.sum(F.col("new").cast("int")).over(in_order))
+    claims = rows.join(spans.select("patient_id", "start", "stay"), ["patient_id", "start"]).groupBy("patient_id", "stay").agg(F.count_distinct("CLM_ID").alias("claims"))
+    stays = spans.groupBy("patient_id", "stay").agg(F.min("start").alias("admitted"), F.max("stop").alias("discharged"))
+    stays = stays.withColumn("next_admitted", F.lead("admitted").over(Window.partitionBy("patient_id").orderBy("stay")))
+    readmitted = F.coalesce(F.datediff("next_admitted", "discharged") <= within, F.lit(False)).alias("readmitted")
+    return stays.join(claims, ["patient_id", "stay"]).select("patient_id", "admitted", "discharged", "claims", "next_admitted", readmitted)
+
+
+def outcome_rates(controls: DataFrame, persons: DataFrame, inpatient: DataFrame, months: int, data_end: str) -> DataFrame:
+    """Deaths and hospital admissions after the case's first fill, for cases and their controls.
+
+    controls is what risk_set_controls returns; a control counts once for each of
+    its cases. Both are followed from the case's first fill to the outcome, death,
+    the end of the window or data_end ('yyyy-MM-dd'), whichever comes first. Four
+    rows: group ('started', 'control'), outcome ('death', 'hospital'), persons,
+    events, person_days and yearly_rate (null without days).
+    """
+    started = controls.select(F.lit("started").alias("group"), "patient_id", "case_date").distinct()
+    people = started.unionByName(controls.select(F.lit("control").alias("group"), F.col("control_id").alias("patient_id"), "case_date"))
+    people = people.groupBy("group", "patient_id", "case_date").agg(F.count("*").alias("times")).join(death_dates(persons), "patient_id", "left")
+    # One row for each day a patient has been admitted, however many claims there are.
+    admitted = inpatient.select(F.col("DESYNPUF_ID").alias("patient_id"), parse_ymd("CLM_FROM_DT").alias("day")).where("day IS NOT NULL").distinct().alias("a")
+    p = people.alias("p")
+    later = (F.col("p.patient_id") == F.col("a.patient_id")) & (F.col("a.day") > F.col("p.case_date"))
+    people = p.join(admitted, later, "left").groupBy(*[F.col(f"p.{c}").alias(c) for c in people.columns]).agg(F.min("a.day").alias("hospital"))
+    rows = people.select("group", "case_date", "times", "death_date", F.expr("stack(2, 'death', death_date, 'hospital', hospital) AS (outcome, at)"))
+    rows = rows.withColumn("end", F.least("at", "death_date", window_end("case_date", months), F.lit(data_end).cast("date")))
+    event = F.coalesce(F.col("at") == F.col("end"), F.lit(False)).cast("long")
+    sums = rows.groupBy("group", "outcome").agg(
+        F.sum("times").alias("persons"), F.sum(event * F.col("times")).alias("events"), F.sum(F.datediff("end", "case_date") * F.col("times")).alias("person_days")
+    )
+    every = controls.sparkSession.createDataFrame([(g, o) for g in ("started", "control") for o in ("death", "hospital")], "group string, outcome string")
+    out = every.join(sums, ["group", "outcome"], "left").fillna(0, ["persons", "events", "person_days"])
+    return out.withColumn("yearly_rate", F.col("events") * 365 / F.nullif("person_days", F.lit(0)))

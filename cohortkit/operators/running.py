@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.session import new_run_dir
+from cohortkit.session import written
 
 PART = "_part"
 
@@ -23,9 +23,7 @@ def sorted_parts(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
 
     Written to the shared folder, as the bounds of the parts may differ between runs.
     """
-    path = new_run_dir(rows.sparkSession, "sorted_parts")
-    rows.repartitionByRange(*order).withColumn(PART, F.spark_partition_id()).write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    return written(rows.repartitionByRange(*order).withColumn(PART, F.spark_partition_id()), "sorted_parts")
 
 
 def running_totals(parts: DataFrame, groups: Sequence[str], order: Sequence[str | Column], totals: dict[str, Column]) -> DataFrame:

@@ -60,27 +60,32 @@ def diabetes_code_prevalence(inputs: ClaimInputs, params: StudyParams = DEFAULT)
     )
 
 
-def claim_categories(inputs: ClaimInputs) -> DataFrame:
-    """One row per (claim row, distinct three-character category among all its slots).
+def claim_codes(inputs: ClaimInputs, length: int) -> DataFrame:
+    """One row per (claim row, distinct diagnosis text cut to length among all its slots).
 
-    Columns: claim_year, category, patient_id. Claim rows whose CLM_FROM_DT
-    does not parse are left out. All 43 slots are read.
+    Columns: claim_date, patient_id, code. Claim rows whose CLM_FROM_DT does not
+    parse are left out. All 43 slots are read.
     """
     frames = []
     for s in inputs.claims(all_carrier_slots=True):
-        cats = F.array(*[F.substring(c, 1, 3) for c in s.slots])
+        codes = F.array(*[F.substring(c, 1, length) for c in s.slots])
         frames.append(
             s.df.withColumn("_d", parse_ymd("CLM_FROM_DT"))
             .where(F.col("_d").isNotNull())
             .select(
-                F.year("_d").alias("claim_year"),
+                F.col("_d").alias("claim_date"),
                 F.col("DESYNPUF_ID").alias("patient_id"),
-                F.explode(F.array_distinct(F.filter(cats, lambda c: c.isNotNull()))).alias("category"),
+                F.explode(F.array_distinct(F.filter(codes, lambda c: c.isNotNull()))).alias("code"),
             )
         )
     return union_all(frames)
 
 
+def claim_categories(inputs: ClaimInputs) -> DataFrame:
+    """One row per (claim row, distinct three-character category among all its slots): claim_year, category, patient_id."""
+    return claim_codes(inputs, 3).select(F.year("claim_date").alias("claim_year"), F.col("code").alias("category"), "patient_id")
+
+
 def diagnosis_category_prevalence(inputs: ClaimInputs) -> DataFrame:
     """Claim rows and distinct non-null patients per (claim_year, three-character category)."""
     counts = rows_and_patients(claim_categories(inputs), ["claim_year", "category"])

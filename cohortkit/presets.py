@@ -10,6 +10,9 @@ DRUG_LIST = "lovastatin"
 WINDOW_MONTHS = 12
 MIN_AGE = 65
 
+# The last day that the claims cover.
+DATA_END = "2010-12-31"
+
 # Inpatient and outpatient claims: the admitting diagnosis, then ten slots.
 HOSPITAL_SLOTS = ("ADMTNG_ICD9_DGNS_CD",) + tuple(f"ICD9_DGNS_CD_{i}" for i in range(1, 11))
 
