@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.tables import Bitmap, read
+from cohortkit.llm.tables import Bitmap, Scratch, read
 from cohortkit.llm.words import LETTERS, find_words, shingles, signed, slices
 
 SEED = 5  # words in the shortest tile
@@ -151,8 +151,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
 def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """The rows of docs, with all their columns, that give no benchmark item away."""
     key = F.xxhash64("doc_id", "text")
-    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, coverage).select(F.col("doc_id").alias("_key"))
-    return docs.withColumn("_key", key).join(leaks, "_key", "left_anti").drop("_key")
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark, coverage).select(F.col("doc_id").alias("key")).distinct()
+    # Written first, so that Spark sends these few keys around instead of all texts.
+    leaks = Scratch(docs.sparkSession, "leaks").write(leaks, "keys")
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(leaks, "key", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

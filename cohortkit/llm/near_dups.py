@@ -15,7 +15,9 @@ can reach over links.
    members are held against one pivot only. Components of the confirmed links
    are contracted, and what is still apart is held against the whole bucket.
    A huge group of near copies so costs a few comparisons for each member.
-4. Links are confirmed on the whole shingle sets.
+4. Links are confirmed on the whole shingle sets. Members of a large bucket that
+   are still apart are packed into blocks, and a task compares two blocks at once:
+   one matrix product counts the shingles that any two sets share.
 
 Sets are compared as 64-bit hashes. Bands miss a pair at exactly 75 % with a
 chance of about 1 in 9,000, and fewer above it. In sets of a few shingles one
@@ -32,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm.components import components
+from cohortkit.llm.components import Forest, components
 from cohortkit.llm.tables import Bitmap, Scratch, read
 from cohortkit.llm.words import find_words, mix, shingles, signed, slices
 
@@ -48,6 +50,8 @@ SKETCH_PERCENT = 67
 FEW = 8  # sets with fewer shingles vary more than that, so their sketches rule nothing out
 FILTER_BITS = 1 << 26  # eight megabytes
 PIVOT_ROUNDS = 2
+LARGE = 256  # members from which a bucket is compared in blocks of that many
+COLUMNS = 1 << 13  # shingles counted at a time
 UNSET = np.uint64(2**64 - 1)
 
 
@@ -196,16 +200,14 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = _grouped(docs).where("component IS NOT NULL").groupBy("component", "doc_id", "key").agg(F.count("*").alias("n"))
     rows = scratch.write(rows, "groups")
     first = rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
-    rows = rows.join(first.select("component", "first.key"), ["component", "key"], "left_semi").select("key", "n", F.lit(True).alias("stays")).union(
-        rows.join(first.select("component", "first.key"), ["component", "key"], "left_anti").select("key", "n", F.lit(False))
-    )
-    # Most texts are alone in their group, so only the others are looked up.
-    marked = docs.withColumn("_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
-    gone = rows.where("NOT stays").select(F.col("key").alias("_key"))
-    repeated = rows.where("stays AND n > 1").select(F.col("key").alias("_key"))
-    marked = marked.join(gone, "_key", "left_anti")
-    once = marked.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
-    return marked.join(repeated, "_key", "left_anti").union(once).drop("_key")
+    rows = rows.join(first.select("component", "first.key", F.lit(True).alias("stays")), ["component", "key"], "left")
+    # Most texts are alone in their group, so only the others are looked up. Their
+    # keys are written first: Spark then knows whether they are few enough to send around.
+    gone = scratch.write(rows.where("stays IS NULL").select("key").distinct(), "gone")
+    repeated = scratch.write(rows.where("stays AND n > 1").select("key").distinct(), "repeated")
+    marked = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("key")).join(gone, "key", "left_anti")
+    once = marked.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return marked.join(repeated, "key", "left_anti").union(once).select("row.*")
 
 
 def link_sets(docs: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -227,8 +229,13 @@ def link_sets(docs: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
 
     links, apart = None, members.withColumn("group", F.col("set_id"))
     for turn in range(PIVOT_ROUNDS + 1):
-        pairs = _with_pivots(apart, classes, turn) if turn < PIVOT_ROUNDS else _still_apart(apart, classes)
-        new = confirmed(pairs)
+        if turn < PIVOT_ROUNDS:
+            new = confirmed(_with_pivots(apart, classes, turn))
+        else:
+            sizes = apart.groupBy("bucket").agg((F.count("*") > LARGE).alias("large"))
+            apart = scratch.write(apart.join(sizes, "bucket"), "sized")
+            new = confirmed(_still_apart(apart, classes))
+            new = new.union(scratch.write(_in_blocks(apart.where("large"), sets), "links"))
         links = new if links is None else links.union(new)
         groups = components(links, scratch)
         if turn < PIVOT_ROUNDS:
@@ -259,17 +266,21 @@ def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(mixed.select("bucket"), "bucket")
 
 
+def _with_largest(apart: DataFrame) -> DataFrame:
+    """Of two groups in a bucket one isn't the bucket's largest, so only members of the others need all comparisons."""
+    sizes = apart.groupBy("bucket", "group").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("m")).select("bucket", F.col("m.group").alias("largest"))
+    return apart.join(largest, "bucket")
+
+
 def _still_apart(apart: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of a bucket that are in different groups and alike enough.
+    """All pairs in buckets that aren't large which are in different groups and alike enough.
 
-    Of two groups in a bucket one isn't the bucket's largest, so only members of
-    the others are held against the whole bucket. A pair that shares several
-    buckets is made in the first one only.
+    A pair that shares several buckets is made in the first one only; if that is a
+    large one, the pair is compared there.
     """
-    sizes = apart.groupBy("bucket", "group").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "group")).alias("m")).select("bucket", F.col("m.group").alias("largest"))
     buckets = apart.groupBy("set_id").agg(F.collect_set("bucket").alias("buckets"))  # one for each band at most
-    rows = apart.join(classes, "set_id").join(buckets, "set_id").join(largest, "bucket")
+    rows = _with_largest(apart.where("NOT large")).join(classes, "set_id").join(buckets, "set_id")
     few = rows.where("group != largest")
     pairs = few.alias("x").join(
         rows.alias("y"),
@@ -282,6 +293,59 @@ def _still_apart(apart: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
 
 
+def shared_shingles(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of a shares with each of b."""
+    flat = [np.concatenate([*sets, np.zeros(0, np.uint64)]) for sets in (a, b)]
+    common = np.intersect1d(*flat)
+    total = np.zeros((len(a), len(b)), np.float32)
+    places = []
+    for sets, all_ in zip((a, b), flat):
+        at = np.searchsorted(common, all_)
+        known = at < len(common)
+        known[known] = common[at[known]] == all_[known]
+        places.append((np.repeat(np.arange(len(sets)), [len(s) for s in sets])[known], at[known]))
+    for first in range(0, len(common), COLUMNS):
+        tables = []
+        for sets, (row, at) in zip((a, b), places):
+            here = (at >= first) & (at < first + COLUMNS)
+            tables.append(np.zeros((len(sets), min(COLUMNS, len(common) - first)), np.float32))
+            tables[-1][row[here], at[here] - first] = 1
+        total += tables[0] @ tables[1].T
+    return total
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """Links between the groups of one or two blocks: enough of them to connect all that belong together."""
+    blocks = []
+    for members in table.sort_by("block").column("members").to_pylist():
+        blocks.append((np.array([m["group"] for m in members]), [np.frombuffer(m["shingles"], np.uint64) for m in members]))
+    (group_a, a), (group_b, b) = blocks[0], blocks[-1]
+    shared = shared_shingles(a, b)
+    sizes = np.add.outer([len(s) for s in a], [len(s) for s in b])
+    x, y = np.nonzero((100 * shared >= PERCENT * (sizes - shared)) & (group_a[:, None] != group_b))
+    forest = Forest()
+    forest.join(np.unique(np.stack([group_a[x], group_b[y]], axis=1), axis=0).tolist())
+    links = forest.links()
+    return pa.table({"a": pa.array([k for k, _ in links], pa.int64()), "b": pa.array([k for _, k in links], pa.int64())})
+
+
+def _in_blocks(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between groups of the same bucket, for buckets of any size.
+
+    A bucket's members are dealt into blocks: first those of its largest group,
+    which needn't meet each other, then the rest. A task gets two blocks.
+    """
+    rows = _with_largest(apart).withColumn("few", F.col("group") != F.col("largest"))
+    counts = rows.groupBy("bucket").agg(*[F.ceil(F.count_if(side) / LARGE).alias(name) for name, side in (("rest", F.col("few")), ("main", ~F.col("few")))])
+    block = F.when(F.col("few"), F.col("main") + F.pmod(F.xxhash64("set_id"), F.greatest("rest", F.lit(1)))).otherwise(F.pmod(F.xxhash64("set_id"), F.greatest("main", F.lit(1))))
+    rows = rows.join(counts, "bucket").withColumn("block", block).join(sets, "set_id")
+    blocks = rows.groupBy("bucket", "block", "main", "rest").agg(F.collect_list(F.struct("group", "shingles")).alias("members"))
+    others = F.expr("filter(sequence(0L, main + rest - 1), k -> greatest(k, block) >= main)")
+    pairs = blocks.select("bucket", "block", "members", F.explode(others).alias("other"))
+    pairs = pairs.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "members")
+    return pairs.groupBy("bucket", "i", "j").applyInArrow(_compare, "a long, b long")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicate_components(read(spark, data_dir, "documents"))

@@ -160,13 +160,17 @@ def redact(docs: DataFrame, ratios: list[float]) -> DataFrame:
         out = F.when(s["start"] >= state["end"], F.concat(state["out"], between, F.lit(MARK))).otherwise(state["out"])
         return F.struct(F.greatest(state["end"], s["end"]).alias("end"), out.alias("out"))
 
-    found = with_spans(docs, ratios).withColumn("_cut", F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step)))
-    rest = F.expr("substring(text, _cut.end + 1)")
-    found = found.withColumn("text", F.when(F.size("secrets") > 0, F.concat("_cut.out", rest)).otherwise(F.col("text")))
+    # Whole rows are carried along in one column, so that none of theirs has a name used here.
+    found = with_spans(docs.select(F.struct("*").alias("row"), "text"), ratios)
+    has_any = F.size("secrets") > 0
+    found = found.withColumn("cut", F.when(has_any, F.aggregate("secrets", start, step)))
+    text = F.when(has_any, F.concat("cut.out", F.expr("substring(text, cut.end + 1)"))).otherwise(F.col("text"))
+    found = found.select("row", has_any.alias("changed"), text.alias("text"))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        found = found.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return found.select(docs.columns)
+        length = F.when(F.col("changed"), F.length("text")).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,9 @@ from cohortkit.llm.words import slices
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-# Distinct stretches that a worker remembers, and how long these may be. The
+# Distinct stretches that a task remembers, and how long these may be. The
 # frequent ones come early; any others are encoded each time.
-REMEMBERED, REMEMBERED_LENGTH = 700_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 40
 
 
 class Memo(dict):
@@ -87,10 +87,15 @@ class PieceCodec:
             self.stretch = re.compile("(?s).+")
         else:
             self.stretch = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 17)(self._fits)
         self.id_texts = Memo(self._id_text)
         self.uneven = False
 
+    def forget(self) -> None:
+        """Free what was remembered, as workers live on between tasks."""
+        self.fits.cache_clear()
+        self.id_texts.clear()
+
     def merge(self, text: str, stop: int = 1) -> list[str]:
         """Merge the best-scored neighbours, the leftmost of equals, until none can be merged or stop parts are left."""
         parts = list(text)
@@ -198,7 +203,7 @@ class PieceCodec:
 
 @lru_cache(1)
 def codec(model: bytes) -> PieceCodec:
-    """The worker's codec, with what it remembers, kept between tasks."""
+    """The worker's codec, kept between tasks."""
     return PieceCodec(model)
 
 
@@ -216,6 +221,7 @@ def _column(encoder: Callable[[PieceCodec, str], list], model: bytes, names: lis
             columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)]
             rest = [batch.column(c) for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays([*rest, *columns], [*(c for c in batch.schema.names if c != "text"), *names])
+        own.forget()
 
     return run
 

@@ -238,13 +238,26 @@ def _look_up(hashes: np.ndarray, known: np.ndarray, *values: np.ndarray):
     return run
 
 
+def _frequent(words: DataFrame, most: int) -> DataFrame:
+    """The words with the highest counts n, most of them at most: all from a count on that few enough words reach."""
+    steps = words.where("n > 0").groupBy(F.floor(F.log2("n") * 16).alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n"))
+    least, total = None, 0
+    for _, count, n in sorted(steps.collect(), reverse=True):  # 16 steps for each doubling of the count
+        total += count
+        if total > most:
+            break
+        least = n
+    return words.where(F.col("n") >= least) if least else words.where("false")
+
+
 def score_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """Log10 probabilities of every row of docs (doc_id, text) under counted words and under the lattice.
+    """Log10 probabilities of every row of docs (doc_id, text) under the lattice and under counted words.
 
     Returns doc_id, held_out (never learnt from), n_tokens (words and one end
     mark), n_known (of them, seen in training), train_tokens, base_score, score
-    (the whole model's) and pieces_score (spelling every word). base_score adds 0.5 to each word's count, with one more word for all
-    unseen ones. Null and empty texts are one end mark. Repeated rows and null
+    (the lattice's, over all ways to cut each word into pieces) and words_score
+    (where words seen in training are units as well). base_score adds 0.5 to each
+    word's count, with one more word for all unseen ones. Null and empty texts are one end mark. Repeated rows and null
     doc_ids each return a row; other columns are ignored.
     """
     scratch = Scratch(docs.sparkSession, "subword_lm")
@@ -268,7 +281,7 @@ def score_documents(docs: DataFrame, model: bytes) -> DataFrame:
             yield pd.DataFrame({"hash": frame.hash, "n": frame.n, "pieces": value / np.log(10), "score": whole / np.log(10)})
 
     scored = scratch.write(words.mapInPandas(score, "hash long, n long, pieces double, score double"), "scored")
-    top = scored.orderBy(F.desc("n"), "hash").limit(FREQUENT).toPandas().sort_values("hash")
+    top = _frequent(scored, FREQUENT).toPandas().sort_values("hash")
     count = top.n.to_numpy(float)
     table = docs.sparkSession.sparkContext.broadcast((top.hash.to_numpy(np.int64), count > 0, np.log10(count + 0.5), top.pieces.to_numpy(float), top.score.to_numpy(float)))
 
@@ -294,8 +307,8 @@ def score_documents(docs: DataFrame, model: bytes) -> DataFrame:
         (
             F.col("base") + F.coalesce("rare_base", none) + float(np.log10(texts + 0.5)) - tokens * float(np.log10(train_tokens + 0.5 * (kinds + 1)))
         ).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", none) + float(np.log10(max(texts, 0.5) / max(train_tokens, 1)))).alias("score"),
-        (F.col("pieces") + F.coalesce("rare_pieces", none) + lattice.end / float(np.log(10))).alias("pieces_score"),
+        (F.col("score") + F.coalesce("rare_score", none) + float(np.log10(max(texts, 0.5) / max(train_tokens, 1)))).alias("words_score"),
+        (F.col("pieces") + F.coalesce("rare_pieces", none) + lattice.end / float(np.log(10))).alias("score"),
     )
 
 

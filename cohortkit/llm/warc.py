@@ -35,6 +35,7 @@ MARK = "WARC/1.0\r\n"
 END = "\r\n\r\n"
 RECORDS_PER_FILE = 50_000
 PAGE = "urn:page:"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"  # what revisit records state
 
 
 def _base32(hex_digest: Column) -> Column:
@@ -43,7 +44,7 @@ def _base32(hex_digest: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, path: str, least_revisit: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, scratch: Scratch, least_revisit: int = 0) -> None:
     """Write every row of pages (page_id, url, html) as a record; html null counts as empty.
 
     Payloads of fewer than least_revisit bytes are stored each time. Control
@@ -53,8 +54,10 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0) -> None:
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("sha", F.sha1(F.col("html").cast("binary"))).withColumn("size", F.octet_length("html"))
-    repeated = pages.where(F.col("size") >= least_revisit).groupBy("sha").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    pages = pages.join(repeated.where("n > 1 AND first IS NOT NULL").select("sha", "first"), "sha", "left")
+    repeated = pages.where(F.col("size") >= least_revisit).groupBy(F.unhex("sha").alias("digest")).agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    # Written first: Spark then knows how few digests repeat, and sends these around instead of every page.
+    repeated = scratch.write(repeated.where("n > 1 AND first IS NOT NULL").select("digest", "first"), "repeated")
+    pages = pages.join(repeated, F.unhex("sha") == F.col("digest"), "left")
     again = F.coalesce(~F.col("page_id").eqNullSafe(F.col("first")) & F.col("first").isNotNull(), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit(END))
     block = F.when(again, http).otherwise(F.concat(http, F.col("html")))
@@ -64,12 +67,12 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 0) -> None:
         F.lit(f"\r\nWARC-Record-ID: <{PAGE}"),
         F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Date: "),
-        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Target-URI: "),
         F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"),
         _base32(F.col("sha")),
-        F.when(again, F.concat(F.lit(f"\r\nWARC-Refers-To: <{PAGE}"), F.col("first"), F.lit(">"))).otherwise(""),
+        F.when(again, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <{PAGE}"), F.col("first"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block),
         F.lit(END),
@@ -97,6 +100,8 @@ def parse_record(raw: bytes) -> dict | None:
     out["bytes"] = out["digest"] = None
     if len(block) >= int(size):
         http, _, payload = block[: int(size)].partition(END.encode())
+        if not fields.get("Content-Type", "").startswith("application/http"):
+            payload = block[: int(size)]
         if out["type"] == "revisit":  # the payload itself is in the record that this one refers to
             told = re.search(rb"(?mi)^content-length: *([0-9]+)", http)
             out["bytes"], out["digest"] = int(told[1]) if told else None, fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
@@ -220,7 +225,7 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     scratch = Scratch(spark, "warc")
-    write_archives(pages, f"{scratch.root}/archives")
+    write_archives(pages, f"{scratch.root}/archives", scratch)
     return read_archives(spark, f"{scratch.root}/archives", scratch).select(
         "page_id", F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"), "refers_to"
     )

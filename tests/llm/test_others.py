@@ -5,8 +5,10 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -59,7 +61,8 @@ def test_text_probabilities(spark, model):
     for r in subword_lm.score_documents(docs, model).collect():
         want = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (kinds + 1))) for w in tokens[r.doc_id])
         assert math.isclose(r.base_score, want, rel_tol=1e-9) and r.train_tokens == total and r.n_tokens == len(tokens[r.doc_id])
-        assert r.score < 0 and r.pieces_score < 0
+        assert r.score < 0 and r.words_score < 0 and r.n_known == sum(counts[w] > 0 for w in tokens[r.doc_id])
+        assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 1)
 
 
 def test_vectors_equal_brute_force(spark, monkeypatch):
@@ -95,11 +98,30 @@ def test_archives_with_marks_in_payloads(spark):
     assert len(rows) == len(pages) and set(map(tuple, rows)) == want
 
 
+def test_headers_of_archives(spark):
+    pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same")], "page_id long, url string, html string")
+    scratch, zone = Scratch(spark, "headers"), spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        warc.write_archives(pages, f"{scratch.root}/archives", scratch)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    text = "".join(r[0] for r in spark.read.text(f"{scratch.root}/archives", wholetext=True).collect())
+    times = [datetime.strptime(t, "%Y-%m-%dT%H:%M:%SZ") for t in re.findall("WARC-Date: (.*)\r", text)]
+    assert len(times) == 2 and all(abs((datetime.now(timezone.utc).replace(tzinfo=None) - t).total_seconds()) < 600 for t in times)
+    assert text.count("WARC-Profile: ") == text.count("WARC-Type: revisit") == 1
+
+
+def test_record_without_http_header():
+    raw = b"WARC-Type: resource\r\nContent-Type: text/plain\r\nContent-Length: 9\r\n\r\nab\r\n\r\nabc"
+    assert warc.parse_record(raw)["bytes"] == 9
+
+
 def test_archives_read_in_many_parts(spark):
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     pages = spark.range(300).selectExpr("id AS page_id", "'u' AS url", f"concat(repeat('x', int(id)), '{warc.MARK}'.x, id)".replace("'.x", "'") + " AS html")
     scratch = Scratch(spark, "parts")
-    warc.write_archives(pages.coalesce(1), f"{scratch.root}/archives")
+    warc.write_archives(pages.coalesce(1), f"{scratch.root}/archives", scratch)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
     try:
         rows = warc.read_archives(spark, f"{scratch.root}/archives", scratch).collect()
