@@ -266,14 +266,15 @@ def stream_daily_diagnoses(
     The claim date is the event time. A day's count is written once the
     watermark (latest claim date seen minus the allowance) passes the end of
     the day; claims for days already closed are dropped, as are events whose
-    claim date does not parse. Spark judges lateness against the watermark as
-    of the previous micro-batch.
+    claim date does not parse or lies after the claim's arrival, as such a date
+    would close all days before it. Spark judges lateness against the watermark
+    as of the previous micro-batch.
     """
     sources = claim_feeds(spark, landing, files_per_batch, params.all_carrier_slots)
     # Claims of later years move the watermark on, which closes the last days of the study year.
-    events = diagnoses.diagnosis_events(sources, params.code_prefix, year="")
+    events = diagnoses.diagnosis_events(sources, params.code_prefix, year="", extra=("LOAD_TS",))
     daily = (
-        events.where(F.col("event_date").isNotNull())
+        events.where(F.col("event_date") <= F.to_date("LOAD_TS"))
         .withColumn("event_time", F.col("event_date").cast("timestamp"))
         .withWatermark("event_time", lateness)
         .where(F.year("event_time") == int(params.study_year))

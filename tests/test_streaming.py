@@ -161,15 +161,16 @@ def test_daily_counts_close_after_lateness(spark):
 
 
 def test_daily_counts_reach_the_end_of_the_year(spark):
-    """Claims of the next year close December; the session's time zone doesn't move days."""
+    """Claims of the next year close December; neither a claim dated 2099 nor the session's time zone moves days."""
     root = f"{shared_dir(spark)}/cohortkit-tests/{uuid.uuid4().hex}"
     days = "\n".join(f"{d},carrier,P{d:02},200912{d:02},ICD9_DGNS_CD_1,25000" for d in range(1, 32))
     ahead = "40,carrier,P40,20100301,ICD9_DGNS_CD_1,25000"
     late = "41,carrier,P41,20091215,ICD9_DGNS_CD_1,25000"
+    wrong = "42,carrier,P42,20990101,ICD9_DGNS_CD_1,25000"
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        for lines, when in ((days, "2010-01-20"), (ahead, "2010-04-01"), (ahead, "2010-04-02"), (late, "2010-05-01")):
+        for lines, when in ((wrong, "2009-11-01"), (wrong, "2009-11-02"), (days, "2010-01-20"), (ahead, "2010-04-01"), (ahead, "2010-04-02"), (late, "2010-05-01")):
             land(root, {t: df for t, df in stamped(make_inputs(spark, lines, "", ""), when).items() if t != "drug_events"})
         daily = jobs.stream_daily_diagnoses(spark, f"{root}/landing", f"{root}/out", lateness="10 days").collect()
     finally:
