@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from cohortkit.llm.tables import read
-from cohortkit.llm.words import slices
+from cohortkit.llm.words import release_memory, slices
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -95,6 +95,7 @@ class PieceCodec:
         """Free what was remembered, as workers live on between tasks."""
         self.fits.cache_clear()
         self.id_texts.clear()
+        release_memory()
 
     def merge(self, text: str, stop: int = 1) -> list[str]:
         """Merge the best-scored neighbours, the leftmost of equals, until none can be merged or stop parts are left."""

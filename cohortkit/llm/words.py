@@ -1,11 +1,12 @@
 """Words of whole Arrow text columns as positions and 64-bit hashes.
 
 Texts are read as UTF-8 bytes with A-Z lower-cased. Everything runs on NumPy
-arrays over slices of a few megabytes, so memory does not follow the batch.
+arrays over slices of about a megabyte, so memory does not follow the batch.
 """
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20  # the arrays over a slice take about 40 times as much
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -67,6 +68,14 @@ class Words:
         return self.data[self.start[i] : self.end[i]].tobytes()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers live on between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about limit bytes of text each, one row at least."""
     for batch in batches:
@@ -77,6 +86,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             to = max(at + 1, int(np.searchsorted(total, total[at] + limit, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+    release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
