@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,3 +174,25 @@ def outcome_rates(controls: DataFrame, persons: DataFrame, inpatient: DataFrame,
     every = controls.sparkSession.createDataFrame([(g, o) for g in ("started", "control") for o in ("death", "hospital")], "group string, outcome string")
     out = every.join(sums, ["group", "outcome"], "left").fillna(0, ["persons", "events", "person_days"])
     return out.withColumn("yearly_rate", F.col("events") * 365 / F.nullif("person_days", F.lit(0)))
+
+
+def supply_gaps(supply: DataFrame, as_of: date | None, quiet_days: int = 30) -> DataFrame:
+    """Days on which a patient's drug supply ended with none on the next quiet_days days, all of them before as_of.
+
+    supply has patient_id, fill_date and days: each fill covers that many days
+    from its date on, and supply still at hand is not carried forward. Returns
+    patient_id, supply_end and resumed_on, the next day with supply, null if
+    there is none. Rows without patient, date or days cover nothing; repeated
+    ones change nothing. Without as_of no gap is complete.
+    """
+    runs = supply.where("patient_id IS NOT NULL AND fill_date IS NOT NULL AND days > 0")
+    # One row per patient and day, so that a window holds no more than a patient's days.
+    runs = runs.groupBy("patient_id", "fill_date").agg(F.max("days").alias("days"))
+    in_order = Window.partitionBy("patient_id").orderBy("fill_date")
+    runs = runs.select(
+        "patient_id",
+        F.max(F.expr("date_add(fill_date, days - 1)")).over(in_order).alias("supply_end"),
+        F.lead("fill_date").over(in_order).alias("resumed_on"),
+    )
+    ended = F.col("resumed_on").isNull() | (F.datediff("resumed_on", "supply_end") > quiet_days)
+    return runs.where(ended & (F.datediff(F.lit(as_of).cast("date"), "supply_end") > quiet_days))

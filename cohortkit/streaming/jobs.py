@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortkit.operators import demographics, diagnoses, exposure, quality
+from cohortkit.functions import parse_ymd
+from cohortkit.operators import demographics, diagnoses, exposure, followup, quality
 from cohortkit.operators.diagnoses import union_all
 from cohortkit.operators.snapshots import AppendLog, SnapshotTable
 from cohortkit.params import StudyParams
@@ -194,6 +195,64 @@ def stream_index_dates(
     return log.read_latest().groupBy("patient_id").agg(F.min("index_date").alias("index_date"))
 
 
+SUPPLY_SCHEMA = T.StructType(
+    [
+        T.StructField("patient_id", T.StringType()),
+        T.StructField("fill_date", T.DateType()),
+        T.StructField("days", T.IntegerType()),
+        T.StructField("arrived", T.TimestampNTZType()),
+    ]
+)
+
+
+def stream_supply_gaps(
+    spark: SparkSession,
+    landing: str,
+    data_dir: str,
+    out: str,
+    quiet_days: int = 30,
+    params: StudyParams = DEFAULT,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Alerts for patients whose study-drug supply ended, with no fill in the quiet_days days after.
+
+    Returns the alerts that stand after the last micro-batch: patient_id,
+    supply_end and resumed_on (the next day with supply, or null). The clock is
+    the latest arrival of any drug row, so an alert comes up in time even if its
+    patient has no further rows. A late fill withdraws or moves the alerts that
+    it disproves.
+
+    Spark's state store keeps the longest supply of each patient and fill date,
+    and under a null patient the latest arrival of all other drug rows. Every
+    micro-batch writes only what it touched, version = batch id, so a replayed
+    batch rewrites its own rows. As both values only grow, the greatest one
+    written is the newest.
+    """
+    log = AppendLog(spark, f"{out}/supply", SUPPLY_SCHEMA)
+    codes = exposure.code_list(read_table(spark, data_dir, "ndc_lists"), params.drug_list)
+    drugs = read_feed(spark, landing, "drug_events", files_per_batch)
+    drugs = drugs.join(codes.select(F.col("code").alias("PROD_SRVC_ID"), F.lit(True).alias("_listed")), "PROD_SRVC_ID", "left")
+    drugs = drugs.withColumn("_date", parse_ymd("SRVC_DT"))
+    counts = F.col("_listed") & F.col("DESYNPUF_ID").isNotNull() & F.col("_date").isNotNull() & (F.col("DAYS_SUPLY_NUM") > 0)
+    supply = drugs.groupBy(
+        F.when(counts, F.col("DESYNPUF_ID")).alias("patient_id"), F.when(counts, F.col("_date")).alias("fill_date")
+    ).agg(F.max(F.when(counts, F.col("DAYS_SUPLY_NUM"))).alias("days"), F.max("LOAD_TS").alias("arrived"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+
+    finish(
+        supply.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    known = log.read_latest()
+    as_of = known.agg(F.max(F.to_date("arrived"))).first()[0]
+    return followup.supply_gaps(known, as_of, quiet_days)
+
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("step", T.IntegerType()),

@@ -176,3 +176,53 @@ def test_daily_counts_reach_the_end_of_the_year(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert sorted((str(r.claim_date), r.events) for r in daily) == [(f"2009-12-{d:02}", 1) for d in range(1, 32)]
+
+
+# Made-up fills: patient, date, drug code, days of supply.
+SUPPLY1 = """\
+P1,20090101,00000000011,30
+P2,20090620,00000000011,30
+P3,20090101,00000000099,30
+P4,20090101,00000000011,0
+-,20090101,00000000011,30
+P5,20090101,00000000011,60
+P5,20090110,00000000011,10
+P5,20090401,00000000011,10"""
+
+# P1's late fill shortens its first gap to 15 days and opens another; the last day without an alert is 30 days before arrival.
+SUPPLY2 = """\
+P1,20090215,00000000011,10
+P1,20090801,00000000011,5
+P1,20090101,00000000011,30
+P6,20100102,00000000011,1
+P7,20100101,00000000011,1"""
+
+
+def test_supply_gaps_follow_late_fills_and_the_clock(spark, waves):
+    """Gaps come up without further rows of the patient, late fills move them, and a run without new files changes nothing."""
+    static = waves[3]
+    root = f"{shared_dir(spark)}/cohortkit-tests/{uuid.uuid4().hex}"
+
+    def run(lines, when):
+        if lines:
+            fills = [line.split(",") for line in lines.splitlines()]
+            drugs = make_inputs(spark, "", "\n".join(",".join(f[:3]) for f in fills), "").drugs.drop("DAYS_SUPLY_NUM")
+            days = spark.createDataFrame([(i, int(f[3])) for i, f in enumerate(fills)], "PDE_ID long, DAYS_SUPLY_NUM int")
+            land(root, {"drug_events": drugs.join(days, "PDE_ID").withColumn("LOAD_TS", F.lit(when).cast("timestamp_ntz"))})
+        return rows(jobs.stream_supply_gaps(spark, f"{root}/landing", static, f"{root}/out"))
+
+    assert run(SUPPLY1, "2009-07-01 12:00:00") == [
+        ("P1", "2009-01-30", "None"),
+        ("P5", "2009-03-01", "2009-04-01"),
+        ("P5", "2009-04-10", "None"),
+    ]
+    after = [
+        ("P1", "2009-02-24", "2009-08-01"),
+        ("P1", "2009-08-05", "None"),
+        ("P2", "2009-07-19", "None"),
+        ("P5", "2009-03-01", "2009-04-01"),
+        ("P5", "2009-04-10", "None"),
+        ("P7", "2010-01-01", "None"),
+    ]
+    assert run(SUPPLY2, "2010-02-01 00:00:00") == after
+    assert run("", "") == after
