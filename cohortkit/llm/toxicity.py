@@ -9,10 +9,11 @@ and with runs of single letters joined, so "i-d-i-o-t", "i d i o t" and "1d10t"
 all read "idiot".
 
 Landmarks are word beginnings that occur in toxic texts of the labelled sample
-and seldom in others. Each text becomes its kernels with the landmarks,
-decorrelated by their own kernel matrix (Nyström); a linear SVM with squared
-hinge loss separates the classes, and a logistic curve turns its margin into a
-score from 0 to 1.
+and seldom in others. Each text becomes its kernels with the landmarks times the
+inverse root of the landmarks' own kernel matrix (Nyström), so that products of
+two texts' features stand for their kernel. These features are scaled to a length
+below 1; a linear SVM with squared hinge loss separates the classes, and a
+logistic curve turns its margin into a score from 0 to 1.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ DECAY = 0.6  # per character that a subsequence stretches over
 LANDMARKS = 24
 SAMPLE = 10_000  # labelled rows that the classifier learns from at most
 WINDOW = 24  # longer words are read in overlapping windows of so many bytes
-LEAST_SHARE = 0.75  # of a landmark's letters a word must have to count at all
-LEAST_KERNEL = 0.3  # and so much of the landmark's kernel with itself; five letters with one replaced have 0.33
+LEAST_SHARE = 0.75  # of the letters of the one with fewer that a word and a landmark must share to count at all
+LEAST_KERNEL = 0.3  # and so much of the kernel of two equal words; five letters with one replaced have 0.33
 POWER = 3  # of the kernel, itself a kernel, that sets close words apart from somewhat alike ones
 RARER = 4  # times less frequent a landmark must be in clean texts than in toxic ones
 PREFIXES = range(4, 11)
@@ -44,10 +45,10 @@ PLAIN = np.where(NOT_SPACE, np.where(LETTERS, LOWER, 0), 0x20).astype(np.uint8)
 PLAIN[list(b"0134578@$")] = list(b"oieastbas")
 
 
-def kernel(words: np.ndarray, landmark: bytes) -> np.ndarray:
-    """The subsequence kernel of each row of words (bytes, 0 at the end) with a landmark."""
-    marks = np.frombuffer(landmark, np.uint8)
-    n, size = len(words), len(marks)
+def kernel(words: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The subsequence kernel of each row of words (bytes, 0 at the end) with one word, or with the same row of marks."""
+    marks = np.where(marks == 0, 1, marks)  # the ends of rows match nothing
+    n, size = len(words), marks.shape[-1]
     stretch = np.arange(size)[None, :] - np.arange(size)[:, None]
     spread = np.where(stretch >= 0, DECAY ** (2.0 + stretch), 0)
     # open[i][:, j]: subsequences of i characters begun in the word so far and in the landmark's first j.
@@ -62,6 +63,20 @@ def kernel(words: np.ndarray, landmark: bytes) -> np.ndarray:
     return total
 
 
+# The kernel with itself of a word of so many different characters; repeated ones only add to it.
+OWN = np.array([kernel(np.arange(2, n + 2)[None, :], np.arange(2, n + 2))[0] for n in range(WINDOW + 2)])
+
+
+def likeness(words: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """The kernel of each row of words with mark, 1 for equal words, and 0 below LEAST_KERNEL; to the power of POWER."""
+    value, own = kernel(words, mark), kernel(mark[None, :], mark)[0]
+    near = np.flatnonzero(value > 0)
+    near = near[value[near] >= LEAST_KERNEL * np.sqrt(own * OWN[(words[near] != 0).sum(axis=1)])]
+    out = np.zeros(len(words))
+    out[near] = value[near] / np.sqrt(own * kernel(words[near], words[near]))
+    return np.where(out < LEAST_KERNEL, 0, out) ** POWER
+
+
 def plain_words(texts: pa.Array) -> Words:
     """The words of each text in plain form."""
     raw, offsets = text_bytes(texts)
@@ -127,24 +142,35 @@ def _in_windows(words: Words) -> Words:
 
 
 def kernels(texts: pa.Array, landmarks: list[bytes]) -> np.ndarray:
-    """The kernel of each whole text with each landmark, on the scale of one full match for each such word."""
+    """The kernel of each whole text with each landmark: the sum of likeness over the text's words, less for each the longer the text."""
     words = _in_windows(plain_words(texts))
     letters, owner = _letters(words.data, words.start, words.end), words.text
+    kinds = np.bitwise_count(letters)
     out = np.zeros((len(texts), len(landmarks)))
     for m, landmark in enumerate(landmarks):
-        own = np.frombuffer(landmark, np.uint8)[None, :]
-        wanted = np.bitwise_or.reduce(np.uint64(1) << (own[0, 1:] & 63).astype(np.uint64))
-        least = int(np.ceil(LEAST_SHARE * int(wanted).bit_count()))
-        found = np.flatnonzero(np.bitwise_count(letters & wanted) >= least)
+        mark = np.frombuffer(landmark, np.uint8)
+        wanted = np.bitwise_or.reduce(np.uint64(1) << (mark[1:] & 63).astype(np.uint64))
+        found = np.flatnonzero(np.bitwise_count(letters & wanted) >= LEAST_SHARE * np.minimum(kinds, int(wanted).bit_count()))
         if not len(found):
             continue
         _, first, back = np.unique(words.hash[found], return_index=True, return_inverse=True)
-        value = kernel(_matrix(words, found[first]), landmark) / kernel(own, landmark)
-        value = np.where(value < LEAST_KERNEL, 0, np.minimum(value, 1) ** POWER)
-        np.add.at(out[:, m], owner[found], value[back])
+        np.add.at(out[:, m], owner[found], likeness(_matrix(words, found[first]), mark)[back])
     return out / np.sqrt(1 + words.counts / 100)[:, None]
 
 
+def root(landmarks: list[bytes]) -> np.ndarray:
+    """The inverse root of the landmarks' kernel matrix, which turns kernels into features."""
+    marks = pa.array([m.decode("utf-8", "replace") for m in landmarks])
+    values, vectors = np.linalg.eigh(kernels(marks, landmarks))
+    return vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
+
+
+def features(texts: pa.Array, landmarks: list[bytes], whiten: np.ndarray) -> np.ndarray:
+    """Features of each text, scaled to a length below 1 so that one with many insults doesn't outweigh the others."""
+    x = kernels(texts, landmarks) @ whiten
+    return x / np.sqrt(1 + (x * x).sum(axis=1, keepdims=True))
+
+
 @dataclass
 class Model:
     landmarks: list[bytes]
@@ -156,11 +182,11 @@ class Model:
     def score(self, texts: pa.Array) -> np.ndarray:
         if not self.landmarks:
             return np.full(len(texts), 1 / (1 + np.exp(-self.shift)))
-        margin = np.log1p(kernels(texts, self.landmarks)) @ self.whiten @ self.weights[:-1] + self.weights[-1]
+        margin = features(texts, self.landmarks, self.whiten) @ self.weights[:-1] + self.weights[-1]
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.shift, -30, 30)))
 
 
-def _svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+def _svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
     """Weights and bias of a linear SVM with squared hinge loss, by Newton steps; y is -1 or 1, both classes weigh the same."""
     x = np.hstack([x, np.ones((len(x), 1))])
     share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
@@ -212,8 +238,7 @@ def _choose(sample: DataFrame, toxic: int, clean: int) -> list[bytes]:
     for row in best:
         mark = b" " + bytes(row.begin)
         own = np.frombuffer(mark, np.uint8)[None, :]
-        close = (kernel(own, c) / np.sqrt(kernel(own, mark) * kernel(np.frombuffer(c, np.uint8)[None, :], c)) for c in chosen)
-        if all(k < 0.6 for k in close):
+        if all(likeness(own, np.frombuffer(c, np.uint8))[0] < 0.6**POWER for c in chosen):
             chosen.append(mark)
         if len(chosen) == LANDMARKS:
             break
@@ -233,20 +258,17 @@ def train(labelled: DataFrame) -> Model:
     if not landmarks:
         return Model([], np.zeros((0, 0)), np.zeros(1), 0.0, float(np.log((toxic + 1) / (clean + 1))))
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    whiten = root(landmarks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            rows = np.log1p(kernels(batch.column("text"), landmarks))
+            rows = features(batch.column("text"), landmarks, whiten)
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(list(rows), pa.list_(pa.float64()))], ["toxic", "x"])
 
-    rows = labelled.mapInArrow(features, "toxic int, x array<double>").toPandas()
+    rows = labelled.mapInArrow(run, "toxic int, x array<double>").toPandas()
     x, y = np.stack(rows.x.to_numpy()), np.where(rows.toxic.to_numpy() == 1, 1.0, -1.0)
-    pairs = [np.frombuffer(a, np.uint8)[None, :] for a in landmarks]
-    gram = np.array([[kernel(a, b)[0] for b in landmarks] for a in pairs])
-    size = np.sqrt(np.diag(gram))
-    values, vectors = np.linalg.eigh((gram / size / size[:, None]) ** POWER)
-    whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-    weights = _svm(x @ whiten, y)
-    return Model(landmarks, whiten, weights, *_logistic(x @ whiten @ weights[:-1] + weights[-1], y))
+    weights = _svm(x, y)
+    return Model(landmarks, whiten, weights, *_logistic(x @ weights[:-1] + weights[-1], y))
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:

@@ -5,7 +5,8 @@
    Vectors whose cosine reaches the threshold lie close together on every axis,
    so they are cut into strips along the first one, and only a strip and its
    neighbours are compared.
-3. Strips are cut into blocks of bounded size. For each pair of blocks a task
+3. Strips are cut into packs of bounded size, whatever the size of a strip, and
+   each pair of packs goes to one task, which compares them tile by tile. A tile
    adds up products of the leading dimensions. What the rest can add is bounded
    by the lengths of the remaining parts, so rows and columns that can't reach
    the threshold any more drop out early.
@@ -15,6 +16,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,7 +28,8 @@ from cohortkit.llm.components import components
 from cohortkit.llm.tables import Scratch, read
 
 COSINE = 0.9
-BLOCK = 4096  # vectors in a block, about
+TILE = 4096  # vectors on each side of a tile
+PACK_BYTES = 8 << 20  # of vectors in a pack, about; larger packs are sent to fewer tasks
 LEADING = 16  # dimensions between two looks at the bound
 SLACK = 1e-9  # for rounding in bounds; links themselves are checked on the vectors as given
 
@@ -87,7 +90,7 @@ def _pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "strip": [key[0]],
-            "block": [key[1]],
+            "pack": [key[1]],
             "ids": [frame.id.to_numpy(np.int64).tobytes()],
             "copies": [frame.copies.to_numpy(np.int64).tobytes()],
             "vectors": [vectors.astype(np.float64).tobytes()],
@@ -95,38 +98,57 @@ def _pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _compare(axes: np.ndarray, cosine: float):
-    """For a pair of blocks: (id, links, null) for sums, (id, 0, other) for one link of each member."""
+@dataclass
+class Pack:
+    ids: np.ndarray
+    copies: np.ndarray
+    vectors: np.ndarray
+
+    def tiles(self, size: int) -> list[Pack]:
+        cuts = [slice(k, k + size) for k in range(0, len(self.ids), size)]
+        return [Pack(self.ids[c], self.copies[c], self.vectors[c]) for c in cuts]
+
+
+def _compare_tile(a: Pack, b: Pack, axes: np.ndarray, cosine: float) -> tuple[np.ndarray, ...]:
+    """ids with their numbers of links, and members with the smallest id that links within the tile lead to."""
+    rows, columns, near = linked(a.vectors, b.vectors, axes, cosine)
+    a_ids, b_ids = a.ids[rows], b.ids[columns]
+    if a is b:
+        near &= a_ids[:, None] != b_ids
+        ids, counts = a_ids, near @ b.copies[columns]
+    else:
+        ids, counts = np.concatenate([a_ids, b_ids]), np.concatenate([near @ b.copies[columns], a.copies[rows] @ near])
+    x, y, none = a_ids.copy(), b_ids.copy(), np.iinfo(np.int64).max
+    while near.any():
+        new_x = np.minimum(x, np.where(near, y, none).min(axis=1))
+        new_y = np.minimum(y, np.where(near, new_x[:, None], none).min(axis=0))
+        if (new_x == x).all() and (new_y == y).all():
+            break
+        x, y = new_x, new_y
+    ends, least = np.concatenate([a_ids, b_ids]), np.concatenate([x, y])
+    return ids[counts > 0], counts[counts > 0], ends[ends != least], least[ends != least]
+
+
+def _compare(axes: np.ndarray, cosine: float, tile: int):
+    """For a pair of packs: (id, links, null) for sums, (id, 0, other) for links of members within a tile."""
 
     def run(table: pa.Table) -> pa.Table:
-        blocks = []
-        for row in table.sort_by([("strip", "ascending"), ("block", "ascending")]).to_pylist():
+        packs = []
+        for row in table.select(["ids", "copies", "vectors"]).to_pylist():
             ids, copies = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["copies"], np.int64)
-            blocks.append((ids, copies, np.frombuffer(row["vectors"]).reshape(len(ids), -1)))
-        own = len(blocks) == 1
-        (a_ids, a_copies, a), (b_ids, b_copies, b) = blocks[0], blocks[-1]
-        rows, columns, near = linked(a, b, axes, cosine)
-        if own:
-            near &= a_ids[rows][:, None] != b_ids[columns]
-        sums = [(a_ids[rows], near @ b_copies[columns])]
-        if not own:
-            sums.append((b_ids[columns], a_copies[rows] @ near))
-        ids = np.concatenate([s[0] for s in sums] + [np.zeros(0, np.int64)])
-        counts = np.concatenate([s[1] for s in sums] + [np.zeros(0, np.int64)])
-        x, y, none = a_ids[rows].copy(), b_ids[columns].copy(), np.iinfo(np.int64).max
-        while near.any():
-            new_x = np.minimum(x, np.where(near, y, none).min(axis=1))
-            new_y = np.minimum(y, np.where(near, new_x[:, None], none).min(axis=0))
-            if (new_x == x).all() and (new_y == y).all():
-                break
-            x, y = new_x, new_y
-        ends, least = np.concatenate([a_ids[rows], b_ids[columns]]), np.concatenate([x, y])
-        moved, some = ends != least, counts > 0
+            packs.append(Pack(ids, copies, np.frombuffer(row["vectors"]).reshape(len(ids), -1)).tiles(tile))
+        own = len(packs) == 1
+        pairs = ((a, b) for k, a in enumerate(packs[0]) for b in packs[-1][k if own else 0 :])
+        found = [_compare_tile(a, b, axes, cosine) for a, b in pairs]
+        ids, counts, ends, least = (np.concatenate(part) for part in zip(*found))
+        ids, place = np.unique(ids, return_inverse=True)
+        links = np.zeros(len(ids), np.int64)
+        np.add.at(links, place, counts)
         return pa.table(
             {
-                "id": np.concatenate([ids[some], ends[moved]]),
-                "links": np.concatenate([counts[some], np.zeros(moved.sum(), np.int64)]),
-                "other": pa.concat_arrays([pa.nulls(int(some.sum()), pa.int64()), pa.array(least[moved])]),
+                "id": np.concatenate([ids, ends]),
+                "links": np.concatenate([links, np.zeros(len(ends), np.int64)]),
+                "other": pa.concat_arrays([pa.nulls(len(ids), pa.int64()), pa.array(least)]),
             }
         )
 
@@ -161,21 +183,23 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
             yield pd.DataFrame({"id": frame.id, "copies": frame.copies, "strip": strip, "v": list(unit)})
 
     strips = scratch.write(classes.select("id", "copies", "v").mapInPandas(cut, "id long, copies long, strip long, v array<double>"), "strips")
-    parts = strips.groupBy("strip").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    blocks = strips.join(parts, "strip").withColumn("block", F.pmod(F.xxhash64("id"), "parts"))
-    packed = blocks.groupBy("strip", "block").applyInPandas(_pack, "strip long, block long, ids binary, copies binary, vectors binary")
-    around = parts.select("strip", "parts")
+    # A row for each strip: 2 / width + 2 at most, however many vectors there are.
+    in_pack = max(PACK_BYTES // (8 * size), 1)
+    parts = scratch.write(strips.groupBy("strip").agg(F.ceil(F.count("*") / in_pack).alias("parts")), "parts")
+    numbered = strips.join(F.broadcast(parts), "strip").withColumn("pack", F.pmod(F.xxhash64("id"), "parts"))
+    packs = numbered.groupBy("strip", "pack").applyInPandas(_pack, "strip long, pack long, ids binary, copies binary, vectors binary")
+    around = parts
     for name, step in (("before", 1), ("after", -1)):
-        around = around.join(parts.select((F.col("strip") + step).alias("strip"), F.col("parts").alias(name)), "strip", "left")
-    # Each block goes to its pairs with all blocks of its own strip and of both neighbours.
+        around = around.join(F.broadcast(parts.select((F.col("strip") + step).alias("strip"), F.col("parts").alias(name))), "strip", "left")
+    # Each pack goes to its pairs with all packs of its own strip and of both neighbours.
     pairs = F.expr(
         """concat(
-            transform(sequence(0L, parts - 1), j -> struct(strip AS s, least(block, j) AS i, strip AS t, greatest(block, j) AS j)),
-            if(after IS NULL, array(), transform(sequence(0L, after - 1), j -> struct(strip AS s, block AS i, strip + 1 AS t, j AS j))),
-            if(before IS NULL, array(), transform(sequence(0L, before - 1), j -> struct(strip - 1 AS s, j AS i, strip AS t, block AS j))))"""
+            transform(sequence(0L, parts - 1), j -> struct(strip AS s, least(pack, j) AS i, strip AS t, greatest(pack, j) AS j)),
+            if(after IS NULL, array(), transform(sequence(0L, after - 1), j -> struct(strip AS s, pack AS i, strip + 1 AS t, j AS j))),
+            if(before IS NULL, array(), transform(sequence(0L, before - 1), j -> struct(strip - 1 AS s, j AS i, strip AS t, pack AS j))))"""
     )
-    tiles = packed.join(around, "strip").select("strip", "block", "ids", "copies", "vectors", F.explode(pairs).alias("pair"))
-    found = tiles.groupBy("pair").applyInArrow(_compare(axes, cosine), "id long, links long, other long")
+    sent = packs.join(F.broadcast(around), "strip").select("ids", "copies", "vectors", F.explode(pairs).alias("pair"))
+    found = sent.groupBy("pair").applyInArrow(_compare(axes, cosine, TILE), "id long, links long, other long")
     found = scratch.write(found, "links")
     groups = components(found.where("other IS NOT NULL").select(F.col("id").alias("a"), F.col("other").alias("b")), scratch)
     named = classes.select("id", "copies", "least").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -66,7 +66,8 @@ def test_text_probabilities(spark, model):
 
 
 def test_vectors_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vector_dups, "BLOCK", 40)
+    monkeypatch.setattr(vector_dups, "TILE", 20)
+    monkeypatch.setattr(vector_dups, "PACK_BYTES", 50 * 24 * 8)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(10, 24))
     rows = [(int(i), (centres[i % 10] * rng.uniform(1, 9) + rng.normal(size=24) * 0.45).tolist()) for i in range(300)]
@@ -83,6 +84,10 @@ def test_vectors_equal_brute_force(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want and 0 < near.sum() < near.size / 2
 
 
+def test_no_vectors(spark):
+    assert not vector_dups.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect()
+
+
 def test_archives_with_marks_in_payloads(spark):
     # A payload that looks like a record of its own, one that is cut by marks, and repeated ones.
     trap = f"a{warc.MARK}WARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n{warc.MARK}b"
