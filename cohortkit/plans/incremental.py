@@ -173,13 +173,6 @@ def merge_index_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def changed_patients(before: DataFrame, after: DataFrame) -> DataFrame:
-    """patient_id of rows of after that are new or differ from before."""
-    a, b = after.alias("a"), before.alias("b")
-    cond = same_patient(a, b) & F.col("a.index_date").eqNullSafe(F.col("b.index_date"))
-    return a.join(b, cond, "left_anti").select("patient_id")
-
-
 def index_dates_upsert(
     spark: SparkSession, inputs: ClaimInputs, root: str, batches: list[Batch], params: StudyParams = DEFAULT
 ) -> DataFrame:
@@ -241,19 +234,30 @@ def merge_cohort_batch(
     recomputed; all other patient rows are carried over unchanged. Returns the
     patient flags table as of version.
     """
-    old_flags = stores.flags.read(version - 1)
-    old_idx = old_flags.select("patient_id", "index_date")
-    idx = merge_index_dates(old_idx, batch_idx)
-
+    stored = stores.flags.read(version - 1)
     new_days = stores.fill_days.write(batch_days.distinct(), version)
     days = stores.fill_days.read_through(version)
 
-    affected = changed_patients(old_idx, idx).unionByName(new_days.select("patient_id")).distinct()
-    aff_idx = idx.join(affected, same_patient(idx, affected), "left_semi")
-    aff_days = days.join(affected, "patient_id", "left_semi")
-    fresh = flags_from_parts(aff_idx, aff_days, births, params)
-    kept = old_flags.join(affected, same_patient(old_flags, affected), "left_anti")
-    return stores.flags.write(kept.unionByName(fresh.select(*FLAGS_SCHEMA.fieldNames())), version)
+    # Stored rows, the batch's index dates and its fills meet in one grouping by patient (a null id is one
+    # patient too). A patient has one stored row at most, so max() returns that row's values.
+    facts = [c for c in FLAGS_SCHEMA.fieldNames() if c not in ("patient_id", "index_date")]
+    rows = (
+        stored.withColumns({"_stored": F.lit(True), "_stored_date": F.col("index_date"), "_indexed": F.lit(True)})
+        .unionByName(batch_idx.withColumn("_indexed", F.lit(True)), allowMissingColumns=True)
+        .unionByName(new_days.select("patient_id", F.lit(True).alias("_filled")), allowMissingColumns=True)
+    )
+    merged = (
+        rows.groupBy("patient_id")
+        .agg(
+            F.min("index_date").alias("index_date"),
+            *[F.max(c).alias(c) for c in (*facts, "_stored", "_stored_date", "_indexed", "_filled")],
+        )
+        .where("_indexed")
+    )
+    same = F.col("_stored").isNotNull() & F.col("_filled").isNull() & F.col("index_date").eqNullSafe(F.col("_stored_date"))
+    fresh = flags_from_parts(merged.where(~same).select("patient_id", "index_date"), days, births, params)
+    columns = FLAGS_SCHEMA.fieldNames()
+    return stores.flags.write(merged.where(same).select(*columns).unionByName(fresh.select(*columns)), version)
 
 
 def fill_days_by_batch(drugs: DataFrame, codes: DataFrame, batches: list[Batch]) -> DataFrame:

@@ -20,6 +20,7 @@ from cohortkit.operators.snapshots import AppendLog, SnapshotTable
 from cohortkit.params import StudyParams
 from cohortkit.plans.funnel import attrition
 from cohortkit.plans.incremental import INDEX_SCHEMA, CohortStores, merge_cohort_batch
+from cohortkit.session import written
 from cohortkit.sources import ClaimSource, read_table
 from cohortkit.streaming.feeds import claim_feeds, read_feed
 
@@ -276,7 +277,7 @@ def stream_attrition(
     stores = CohortStores.under(spark, f"{out}/state")
     report = SnapshotTable(spark, f"{out}/report", REPORT_SCHEMA)
     codes = exposure.code_list(read_table(spark, data_dir, "ndc_lists"), params.drug_list)
-    births = demographics.birth_dates(read_table(spark, data_dir, "beneficiary_summary"), params.person_rule)
+    births = written(demographics.birth_dates(read_table(spark, data_dir, "beneficiary_summary"), params.person_rule), "births")
 
     sources = claim_feeds(spark, landing, files_per_batch, params.all_carrier_slots)
     claims = diagnoses.qualifying_claims(sources, params.code_prefix, params.study_year).select(
