@@ -112,7 +112,8 @@ def followup_costs(cohort: DataFrame, inpatient: DataFrame, outpatient: DataFram
     Columns: patient_id, index_date, inpatient_paid, outpatient_paid, carrier_paid,
     drug_cost and total_cost; 0 where nothing falls inside. A claim segment or fill
     that was sent again counts once, with patient, date and amount as they first
-    arrived.
+    arrived. Sums are rounded to six decimals, so they don't depend on the order of
+    the rows.
     """
     windows = followup_window(cohort, months)
     segment, tables = ["CLM_ID", "SEGMENT"], (inpatient, outpatient, carrier, drugs)
@@ -121,9 +122,9 @@ def followup_costs(cohort: DataFrame, inpatient: DataFrame, outpatient: DataFram
     paid = union_all(
         _first_copies(table, key, date, amount, windows).withColumn("kind", F.lit(kind)) for table, key, date, (kind, amount) in zip(tables, keys, dates, COSTS.items())
     )
-    paid = _in_followup(paid, windows, ["day", "amount", "kind"]).groupBy("patient_id").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("amount"))).alias(kind) for kind in COSTS])
+    paid = _in_followup(paid, windows, ["day", "amount", "kind"]).groupBy("patient_id").agg(*[F.round(F.sum(F.when(F.col("kind") == kind, F.col("amount"))), 6).alias(kind) for kind in COSTS])
     out = cohort.select("patient_id", "index_date").join(paid, "patient_id", "left").fillna(0.0, list(COSTS))
-    return out.withColumn("total_cost", sum((F.col(kind) for kind in COSTS), F.lit(0.0)))
+    return out.withColumn("total_cost", F.round(sum((F.col(kind) for kind in COSTS), F.lit(0.0)), 6))
 
 
 def hospital_stays(inpatient: DataFrame, within: int = 30) -> DataFrame:

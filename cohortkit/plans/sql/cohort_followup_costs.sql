@@ -51,8 +51,8 @@ paid AS (
   SELECT 'drug', DESYNPUF_ID, SRVC_DT, TOT_RX_CST_AMT FROM drug_events
   QUALIFY row_number() OVER (PARTITION BY PDE_ID ORDER BY LOAD_TS, DESYNPUF_ID NULLS LAST, SRVC_DT NULLS LAST) = 1),
 dated AS (SELECT *, CASE WHEN regexp_full_match(raw_date, '[0-9]{8}') THEN try_strptime(raw_date, '%Y%m%d')::DATE END AS day FROM paid)
-SELECT c.patient_id, c.index_date, coalesce(sum(amount) FILTER (kind = 'inpatient'), 0) AS inpatient_paid, coalesce(sum(amount) FILTER (kind = 'outpatient'), 0) AS outpatient_paid,
-       coalesce(sum(amount) FILTER (kind = 'carrier'), 0) AS carrier_paid, coalesce(sum(amount) FILTER (kind = 'drug'), 0) AS drug_cost, coalesce(sum(amount), 0) AS total_cost
+SELECT c.patient_id, c.index_date, coalesce(round(sum(amount) FILTER (kind = 'inpatient'), 6), 0) AS inpatient_paid, coalesce(round(sum(amount) FILTER (kind = 'outpatient'), 6), 0) AS outpatient_paid,
+       coalesce(round(sum(amount) FILTER (kind = 'carrier'), 6), 0) AS carrier_paid, coalesce(round(sum(amount) FILTER (kind = 'drug'), 6), 0) AS drug_cost, coalesce(round(sum(amount), 6), 0) AS total_cost
 FROM (FROM cohort WHERE aged) c LEFT JOIN dated d
   ON d.patient_id = c.patient_id AND d.day > c.index_date AND d.day < CAST(c.index_date + INTERVAL 12 MONTH AS DATE)
 GROUP BY ALL

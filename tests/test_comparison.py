@@ -121,3 +121,12 @@ def test_costs(spark):
     tables = [table(spark, n, r) for n, r in (("inpatient_claims", inpatient), ("outpatient_claims", outpatient), ("carrier_claims", carrier), ("drug_events", drugs))]
     got = {r.patient_id: tuple(r)[2:] for r in followup.followup_costs(cohort, *tables, 12).collect()}
     assert got == {"a": (15.0, 2.0, 0.0, 0.0, 17.0), "b": (0.0, 0.0, 3.0, 0.0, 3.0), "c": (0.0, 0.0, 0.0, 0.0, 0.0)}
+
+
+def test_costs_do_not_depend_on_row_order(spark):
+    cohort = spark.createDataFrame([("a", INDEX)], "patient_id string, index_date date")
+    fills = [claim(i, "a", "20090301", amount, 1) for i, amount in enumerate((0.1, 0.2, 0.3))]
+    for rows in (fills, fills[::-1]):
+        tables = [table(spark, n, []) for n in ("inpatient_claims", "outpatient_claims", "carrier_claims")]
+        (got,) = followup.followup_costs(cohort, *tables, table(spark, "drug_events", rows), 12).collect()
+        assert (got.drug_cost, got.total_cost) == (0.6, 0.6)
